@@ -1,0 +1,105 @@
+"""Conjugate gradient over a sparse symmetric system held as DataFrames.
+
+Used when a least-squares system is too large for one task.  The matrix is
+a table of entries (keys, i, j, a), the vectors are tables keyed by
+(keys, i).  One iteration is one sparse matrix-vector product (a join and a
+grouped sum) plus one global reduction: the Chronopoulos-Gear form of CG
+computes both dot products of an iteration in a single aggregate.  Several
+right-hand sides are solved side by side, each with its own scalars.
+
+Started from zero and run without a preconditioner, CG on a consistent
+positive semi-definite system stays in the range of the matrix and so
+converges to the minimum-norm solution, which is what ratings need when
+teams cannot be told apart.  Every iteration's state is checkpointed, so
+lineage stays short and executor loss repeats at most one iteration.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+class NotConverged(RuntimeError):
+    pass
+
+
+def _matvec(entries: DataFrame, vec: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    v = vec.select(*keys, F.col("i").alias("j"), *cols)
+    return (entries.join(v, [*keys, "j"])
+            .groupBy(*keys, "i")
+            .agg(*[F.sum(F.col("a") * F.col(c)).alias(f"w{n}") for n, c in enumerate(cols)]))
+
+
+def conjugate_gradient(entries: DataFrame, rhs: DataFrame, keys: list[str], rhs_cols: list[str],
+                       tol: float = 1e-11, max_iter: int = 5000) -> DataFrame:
+    """Solve A x = b for each column of rhs; returns (keys, i, x0, x1, ...).
+
+    Every i with a right-hand side must have a diagonal entry.  Raises
+    NotConverged if some column's relative residual is still above tol.
+    """
+    k = len(rhs_cols)
+    entries = entries.select(*keys, "i", "j", F.col("a").cast("double").alias("a"))
+    entries = entries.repartition(*keys, "j").checkpoint()
+    state = rhs.select(*keys, "i", *[F.col(c).cast("double").alias(f"r{n}") for n, c in enumerate(rhs_cols)])
+    # x = 0, r = b, p = r; w = A r, s = A p.
+    state = state.select(*keys, "i", *[F.lit(0.0).alias(f"x{n}") for n in range(k)],
+                         *[F.col(f"r{n}") for n in range(k)])
+    state = state.repartition(*keys, "i").checkpoint()
+    w = _matvec(entries, state, keys, [f"r{n}" for n in range(k)])
+    state = (state.join(w, [*keys, "i"], "left")
+             .select(*keys, "i", *[F.col(f"x{n}") for n in range(k)], *[F.col(f"r{n}") for n in range(k)],
+                     *[F.col(f"r{n}").alias(f"p{n}") for n in range(k)],
+                     *[F.coalesce(F.col(f"w{n}"), F.lit(0.0)).alias(f"s{n}") for n in range(k)],
+                     *[F.coalesce(F.col(f"w{n}"), F.lit(0.0)).alias(f"w{n}") for n in range(k)]))
+    state = state.repartition(*keys, "i").checkpoint()
+
+    def reduce(df):
+        row = df.agg(*[F.sum(F.col(f"r{n}") * F.col(f"r{n}")).alias(f"g{n}") for n in range(k)],
+                     *[F.sum(F.col(f"w{n}") * F.col(f"r{n}")).alias(f"d{n}") for n in range(k)]).first()
+        return [row[f"g{n}"] or 0.0 for n in range(k)], [row[f"d{n}"] or 0.0 for n in range(k)]
+
+    gamma, delta = reduce(state)
+    norm_b = [math.sqrt(g) for g in gamma]
+    done = [nb == 0.0 for nb in norm_b]
+    if any(not dn and not d > 0 for dn, d in zip(done, delta)):
+        raise NotConverged("right-hand side outside the range of the matrix")
+    alpha = [0.0 if dn else g / d for g, d, dn in zip(gamma, delta, done)]
+    it = 0
+    while not all(done):
+        if it >= max_iter:
+            raise NotConverged(f"conjugate gradient not converged after {max_iter} iterations")
+        it += 1
+        a_ = [0.0 if d else a for a, d in zip(alpha, done)]
+        stepped = state.select(
+            *keys, "i",
+            *[(F.col(f"x{n}") + F.lit(a_[n]) * F.col(f"p{n}")).alias(f"x{n}") for n in range(k)],
+            *[(F.col(f"r{n}") - F.lit(a_[n]) * F.col(f"s{n}")).alias(f"r{n}") for n in range(k)],
+            *[F.col(f"p{n}") for n in range(k)], *[F.col(f"s{n}") for n in range(k)])
+        w = _matvec(entries, stepped, keys, [f"r{n}" for n in range(k)])
+        stepped = (stepped.join(w, [*keys, "i"], "left")
+                   .select(*[F.col(c) for c in stepped.columns],
+                           *[F.coalesce(F.col(f"w{n}"), F.lit(0.0)).alias(f"w{n}") for n in range(k)]))
+        stepped = stepped.checkpoint()
+        new_gamma, delta = reduce(stepped)
+        beta = [0.0] * k
+        for n in range(k):
+            if done[n]:
+                continue
+            if math.sqrt(max(new_gamma[n], 0.0)) <= tol * norm_b[n]:
+                done[n] = True
+                continue
+            beta[n] = new_gamma[n] / gamma[n]
+            denom = delta[n] - beta[n] * new_gamma[n] / alpha[n]
+            if not denom > 0:
+                raise NotConverged("conjugate gradient broke down: the system is not positive semi-definite")
+            alpha[n] = new_gamma[n] / denom
+            gamma[n] = new_gamma[n]
+        state = stepped.select(
+            *keys, "i", *[F.col(f"x{n}") for n in range(k)], *[F.col(f"r{n}") for n in range(k)],
+            *[(F.col(f"r{n}") + F.lit(beta[n]) * F.col(f"p{n}")).alias(f"p{n}") for n in range(k)],
+            *[(F.col(f"w{n}") + F.lit(beta[n]) * F.col(f"s{n}")).alias(f"s{n}") for n in range(k)],
+            *[F.col(f"w{n}") for n in range(k)])
+    return state.select(*keys, "i", *[F.col(f"x{n}") for n in range(k)])
