@@ -37,6 +37,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str] | N
               .withColumn("label", F.col("node")))
     labels = labels.repartition(*keys, "node").checkpoint()
     total = _label_sum(labels)
+    rounds = 0
     for _ in range(max_rounds):
         offers = (und.join(labels.withColumnRenamed("node", "dst"), [*keys, "dst"])
                   .select(*keys, F.col("src").alias("node"), "label"))
@@ -47,6 +48,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: list[str] | N
                   .select(*keys, "node", F.least("label", F.coalesce("label2", "label")).alias("label")))
         labels = jumped.repartition(*keys, "node").checkpoint()
         new_total = _label_sum(labels)
+        rounds += 1
         if new_total == total:
             return labels
         total = new_total

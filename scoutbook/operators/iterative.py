@@ -16,12 +16,16 @@ lineage stays short and executor loss repeats at most one iteration.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+log = logging.getLogger(__name__)
+
+
 class NotConverged(RuntimeError):
     pass
 
@@ -102,4 +106,6 @@ def conjugate_gradient(entries: DataFrame, rhs: DataFrame, keys: list[str], rhs_
             *[(F.col(f"r{n}") + F.lit(beta[n]) * F.col(f"p{n}")).alias(f"p{n}") for n in range(k)],
             *[(F.col(f"w{n}") + F.lit(beta[n]) * F.col(f"s{n}")).alias(f"s{n}") for n in range(k)],
             *[F.col(f"w{n}") for n in range(k)])
+    log.info("conjugate gradient converged after %d iterations", it)
+    conjugate_gradient.last_iterations = it
     return state.select(*keys, "i", *[F.col(f"x{n}") for n in range(k)])

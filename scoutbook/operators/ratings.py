@@ -53,6 +53,11 @@ from scoutbook.operators.alliances import alliance_rows
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DENSE_LIMIT = 2000
+# A block is solved inside one task when its term table has at most this many
+# rows (about 100 MB in pandas); larger blocks are solved by distributed CG.
+TASK_TERM_LIMIT = 2_000_000
+TASK_CG_TOL = 1e-13
+TASK_CG_MAX_ITER = 100_000
 EIGEN_RTOL = 1e-10
 PHANTOM_RTOL = 1e-9
 GROUP = "_grp"
@@ -74,10 +79,12 @@ def normal_terms(alliances: DataFrame, group_cols: list[str]) -> DataFrame:
     r0 null when every slot is empty); n counts alliances; s_own and s_margin
     sum the right-hand sides.
     """
-    mem = F.array_distinct(F.array("slot_0", "slot_1"))
-    real = F.array_sort(F.filter(mem, lambda x: x.isNotNull()))
-    t = alliances.select(*group_cols, F.get(real, 0).alias("r0"), F.get(real, 1).alias("r1"),
-                         F.exists(mem, lambda x: x.isNull()).alias("has_ph"), "own", "margin")
+    a, b = F.col("slot_0"), F.col("slot_1")
+    # least/greatest skip nulls: r0 is null only when both slots are empty.
+    r0 = F.least(a, b)
+    r1 = F.when(a.isNotNull() & b.isNotNull() & (a != b), F.greatest(a, b))
+    t = alliances.select(*group_cols, r0.alias("r0"), r1.alias("r1"),
+                         (a.isNull() | b.isNull()).alias("has_ph"), "own", "margin")
     return (t.groupBy(*group_cols, "r0", "r1", "has_ph")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("own").alias("s_own"),
                  F.sum("margin").alias("s_margin")))
@@ -105,28 +112,66 @@ def _solve_block(keys, pdf: pd.DataFrame) -> pd.DataFrame:
     size = ids.size
     i0 = np.searchsorted(ids, r0[ok0])
     i1 = np.searchsorted(ids, r1[ok1])
-    A = np.zeros((size, size))
-    np.add.at(A, (i0, i0), n[ok0])
-    np.add.at(A, (i1, i1), n[ok1])
     both = ok0 & ok1
     j0 = np.searchsorted(ids, r0[both])
     j1 = np.searchsorted(ids, r1[both])
-    np.add.at(A, (j0, j1), n[both])
-    np.add.at(A, (j1, j0), n[both])
+    rows = np.concatenate([i0, i1, j0, j1])
+    cols = np.concatenate([i0, i1, j1, j0])
+    vals = np.concatenate([n[ok0], n[ok1], n[both], n[both]])
+    if size <= DENSE_LIMIT:
+        A = np.zeros((size, size))
+        np.add.at(A, (rows, cols), vals)
+    else:
+        A = (rows, cols, vals, size)
     B = np.zeros((size, 3))
     np.add.at(B, i0, np.column_stack([rhs[ok0], n[ok0] * ph[ok0]]))
     np.add.at(B, i1, np.column_stack([rhs[ok1], n[ok1] * ph[ok1]]))
-    w, V = np.linalg.eigh(A)
-    keep = w > EIGEN_RTOL * max(w.max(), 0.0)
-    Vk = V[:, keep]
-    X = Vk @ ((Vk.T @ B) / w[keep][:, None])
+    if size <= DENSE_LIMIT:
+        w, V = np.linalg.eigh(A)
+        keep = w > EIGEN_RTOL * max(w.max(), 0.0)
+        Vk = V[:, keep]
+        X = Vk @ ((Vk.T @ B) / w[keep][:, None])
+    else:
+        X = _sparse_cg(A, B)
     return pd.DataFrame({
         "team_id": ids.astype("int64"), "u_own": X[:, 0], "u_margin": X[:, 1], "v": X[:, 2],
         "g_own": B[:, 0], "g_margin": B[:, 1], "h": B[:, 2],
     })
 
 
-def _block_solutions_dense(terms: DataFrame, keys: list[str]) -> DataFrame:
+def _sparse_cg(A, B: np.ndarray) -> np.ndarray:
+    """Plain CG from zero on a sparse PSD system, one column at a time: the minimum-norm solution."""
+    rows, cols, vals, size = A
+    X = np.zeros_like(B)
+    for c in range(B.shape[1]):
+        b = B[:, c]
+        nb = np.linalg.norm(b)
+        if nb == 0.0:
+            continue
+        x = np.zeros(size)
+        r = b.copy()
+        p = r.copy()
+        rr = r @ r
+        for _ in range(TASK_CG_MAX_ITER):
+            Ap = np.bincount(rows, weights=vals * p[cols], minlength=size)
+            pAp = p @ Ap
+            if not pAp > 0:
+                raise RuntimeError("rating system is not positive semi-definite")
+            a = rr / pAp
+            x += a * p
+            r -= a * Ap
+            rr_new = r @ r
+            if np.sqrt(rr_new) <= TASK_CG_TOL * nb:
+                break
+            p = r + (rr_new / rr) * p
+            rr = rr_new
+        else:
+            raise RuntimeError("conjugate gradient did not converge for a rating block")
+        X[:, c] = x
+    return X
+
+
+def _block_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
     schema = T.StructType([terms.schema[k] for k in keys] + BLOCK_OUT.fields)
 
     def fn(key, pdf):
@@ -166,32 +211,19 @@ def _block_solutions_cg(terms: DataFrame, group_cols: list[str], tol: float,
                     F.col("x1").alias("u_margin"), F.col("x2").alias("v"), "g_own", "g_margin", "h"))
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
-def assign_blocks(terms: DataFrame, group_cols: list[str], dense_limit: int) -> DataFrame:
-    """Add `_block` to every term: null for groups that fit, else the partner-graph component."""
+def assign_blocks(terms: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Add `_block` to every real-team term: its partner-graph component within the group."""
     members = (terms.select(*group_cols, F.explode(F.array("r0", "r1")).alias("node"))
-               .where(F.col("node").isNotNull()).distinct())
-    sizes = members.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_members"))
-    big = sizes.where(F.col("_members") > dense_limit).select(*group_cols)
-    big_members = members.join(big, group_cols, "left_semi")
-    big_edges = (terms.where(F.col("r1").isNotNull()).join(big, group_cols, "left_semi")
-                 .select(*group_cols, F.col("r0").alias("src"), F.col("r1").alias("dst")))
-    labels = graph.connected_components(big_members, big_edges, group_cols)
+               .where(F.col("node").isNotNull()))
+    edges = (terms.where(F.col("r1").isNotNull())
+             .select(*group_cols, F.col("r0").alias("src"), F.col("r1").alias("dst")))
+    labels = graph.connected_components(members, edges, group_cols)
     lab = labels.select(*group_cols, F.col("node").alias("r0"), F.col("label").alias("_block"))
-    return terms.join(lab, [*group_cols, "r0"], "left")
+    return terms.join(lab, [*group_cols, "r0"])
 
 
 def solve_ratings(matches: DataFrame, group_cols: list[str] | None = None,
-                  dense_limit: int = DENSE_LIMIT, cg_tol: float = 1e-12,
+                  task_limit: int = TASK_TERM_LIMIT, cg_tol: float = 1e-12,
                   cg_max_iter: int = 5000) -> DataFrame:
     """Minimum-norm OPR, CCWM, DPR per group (default: per event) over rated matches.
 
@@ -204,18 +236,24 @@ def solve_ratings(matches: DataFrame, group_cols: list[str] | None = None,
         matches = matches.withColumn(GROUP, F.lit(0))
         group_cols = [GROUP]
     terms = normal_terms(rated_alliances(matches, group_cols), group_cols).checkpoint()
-    blocked = assign_blocks(terms, group_cols, dense_limit)
-    block_keys = [*group_cols, "_block"]
-    real = blocked.where(F.col("r0").isNotNull())
-    bsize = (real.select(*block_keys, F.explode(F.array("r0", "r1")).alias("t"))
-             .where(F.col("t").isNotNull()).groupBy(*block_keys)
-             .agg(F.countDistinct("t").alias("_size")))
-    sized = _join_null_safe(real, bsize, block_keys)
-    small = sized.where(F.col("_size") <= dense_limit)
-    large = sized.where(F.col("_size") > dense_limit)
-    pieces = _block_solutions_dense(small, block_keys).drop("_block")
-    if not large.isEmpty():
-        pieces = pieces.unionByName(_block_solutions_cg(large, group_cols, cg_tol, cg_max_iter))
+    real = terms.where(F.col("r0").isNotNull())
+    counts = real.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_terms"))
+    big = counts.where(F.col("_terms") > task_limit).select(*group_cols)
+    if big.isEmpty():
+        pieces = _block_solutions_task(real, group_cols)
+    else:
+        # Groups too large for one task are split into partner-graph components;
+        # components still too large go to distributed conjugate gradient.
+        pieces = _block_solutions_task(real.join(big, group_cols, "left_anti"), group_cols)
+        blocked = assign_blocks(real.join(big, group_cols, "left_semi"), group_cols).checkpoint()
+        block_keys = [*group_cols, "_block"]
+        bcount = blocked.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("_terms"))
+        sized = blocked.join(bcount, block_keys)
+        fits = sized.where(F.col("_terms") <= task_limit)
+        pieces = pieces.unionByName(_block_solutions_task(fits, block_keys).drop("_block"))
+        large = sized.where(F.col("_terms") > task_limit)
+        if not large.isEmpty():
+            pieces = pieces.unionByName(_block_solutions_cg(large, group_cols, cg_tol, cg_max_iter))
     pieces = pieces.checkpoint()
 
     is_ph = F.col("has_ph") | F.col("r0").isNull()
