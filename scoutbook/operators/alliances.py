@@ -51,8 +51,9 @@ def participants(matches: DataFrame) -> DataFrame:
 
 
 def _result(score: Column, opp: Column, ok: Column) -> Column:
-    return (F.when(~ok, F.lit(None))
-            .when(score > opp, "win").when(score < opp, "loss").otherwise("tie"))
+    # ok may be null (unknown scored flag): then there is no result.
+    return (F.when(ok & (score > opp), "win").when(ok & (score < opp), "loss")
+            .when(ok, "tie"))
 
 
 def team_match_history(matches: DataFrame) -> DataFrame:

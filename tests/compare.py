@@ -33,6 +33,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer():
+            return int(v)
         return round(v + 0.0, 6)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
