@@ -231,10 +231,19 @@ def solve_ratings(matches: DataFrame, group_cols: list[str] | None = None,
     group_cols=[] rates the whole table as one system.
     """
     group_cols = ["event_id"] if group_cols is None else list(group_cols)
-    pooled = not group_cols
-    if pooled:
-        matches = matches.withColumn(GROUP, F.lit(0))
-        group_cols = [GROUP]
+    outer = group_cols
+    # Internal group keys are never null (a null group value is a group of its own), so
+    # every join below is a plain equi-join.
+    matches = matches.withColumn(GROUP, F.lit(0))
+    keyed = [GROUP]
+    for i, c in enumerate(outer):
+        default = F.lit(0) if isinstance(matches.schema[c].dataType, T.NumericType) else F.lit("")
+        matches = (matches.withColumn(f"_gn{i}", F.col(c).isNull())
+                   .withColumn(f"_gk{i}", F.coalesce(F.col(c), default.cast(matches.schema[c].dataType))))
+        keyed += [f"_gn{i}", f"_gk{i}"]
+    restore = [F.when(F.col(f"_gn{i}"), F.lit(None)).otherwise(F.col(f"_gk{i}"))
+               .cast(matches.schema[c].dataType).alias(c) for i, c in enumerate(outer)]
+    group_cols = keyed
     terms = normal_terms(rated_alliances(matches, group_cols), group_cols).checkpoint()
     real = terms.where(F.col("r0").isNotNull())
     counts = real.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_terms"))
@@ -286,6 +295,4 @@ def solve_ratings(matches: DataFrame, group_cols: list[str] | None = None,
         *group_cols, F.lit(None).cast("bigint").alias("team_id"),
         F.col("t_own").alias("opr"), F.col("t_margin").alias("ccwm"))
     out = teams.unionByName(phantom).withColumn("dpr", F.col("opr") - F.col("ccwm"))
-    if pooled:
-        out = out.drop(GROUP)
-    return out
+    return out.select(*restore, "team_id", "opr", "ccwm", "dpr")
