@@ -58,6 +58,9 @@ class VersionedTable:
                 done.append(n)
         return names, done
 
+    def complete_versions(self) -> list[str]:
+        return self._versions()[1]
+
     def current_version(self) -> str | None:
         _, done = self._versions()
         return done[-1] if done else None
