@@ -40,7 +40,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,6 +171,57 @@ def _sparse_cg(A, B: np.ndarray) -> np.ndarray:
     return X
 
 
+GROUP_OUT = T.StructType([
+    T.StructField("team_id", T.LongType()), T.StructField("opr", T.DoubleType()),
+    T.StructField("ccwm", T.DoubleType()),
+])
+
+
+def _phantom_shift(mm, bm, hv, gv, uv, vv):
+    """The phantom's rating t (see module notes), from per-group sums; numpy or Spark columns."""
+    if mm == 0:
+        return 0.0
+    smu = mm - hv
+    if smu > PHANTOM_RTOL * mm:
+        return (bm - gv) / smu
+    return uv / (1.0 + vv)
+
+
+def _solve_group(keys, pdf: pd.DataFrame) -> pd.DataFrame:
+    """A whole rating group in one task: block solve, then the phantom from the group's own sums."""
+    ph_rows = pdf["has_ph"].to_numpy(dtype=bool) | pdf["r0"].isna().to_numpy()
+    n = pdf["n"].to_numpy(dtype="float64")
+    mm = float(n[ph_rows].sum())
+    teams = _solve_block(keys, pdf[pdf["r0"].notna()])
+    out = {"team_id": list(teams["team_id"]), "opr": [], "ccwm": []}
+    v = teams["v"].to_numpy(dtype="float64")
+    h = teams["h"].to_numpy(dtype="float64")
+    for k in ("own", "margin"):
+        bm = float(pdf[f"s_{k}"].to_numpy(dtype="float64")[ph_rows].sum())
+        u = teams[f"u_{k}"].to_numpy(dtype="float64")
+        g = teams[f"g_{k}"].to_numpy(dtype="float64")
+        t = _phantom_shift(mm, bm, float(h @ v), float(g @ v), float(u @ v), float(v @ v))
+        key = "opr" if k == "own" else "ccwm"
+        out[key] = list(u - t * v) + ([t] if mm > 0 else [])
+    if mm > 0:
+        out["team_id"].append(None)
+    return pd.DataFrame({"team_id": pd.array(out["team_id"], dtype="Int64"),
+                         "opr": out["opr"], "ccwm": out["ccwm"]})
+
+
+def _group_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
+    schema = T.StructType([terms.schema[k] for k in keys] + GROUP_OUT.fields)
+
+    def fn(key, pdf):
+        out = _solve_group(key, pdf)
+        for name, val in zip(keys, key):
+            out[name] = val
+        return out[[f.name for f in schema.fields]]
+
+    return (terms.select(*keys, "r0", "r1", "has_ph", "n", "s_own", "s_margin")
+            .groupBy(*keys).applyInPandas(fn, schema))
+
+
 def _block_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
     schema = T.StructType([terms.schema[k] for k in keys] + BLOCK_OUT.fields)
 
@@ -244,25 +295,38 @@ def solve_ratings(matches: DataFrame, group_cols: list[str] | None = None,
     restore = [F.when(F.col(f"_gn{i}"), F.lit(None)).otherwise(F.col(f"_gk{i}"))
                .cast(matches.schema[c].dataType).alias(c) for i, c in enumerate(outer)]
     group_cols = keyed
-    terms = normal_terms(rated_alliances(matches, group_cols), group_cols).checkpoint()
+    # The term table feeds the size probe, the block solves and the phantom sums; it is
+    # kept in memory (spilling to disk) rather than recomputed from the scan for each.
+    terms = normal_terms(rated_alliances(matches, group_cols), group_cols).persist(StorageLevel.MEMORY_AND_DISK)
     real = terms.where(F.col("r0").isNotNull())
     counts = real.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_terms"))
     big = counts.where(F.col("_terms") > task_limit).select(*group_cols)
+    # Groups that fit one task are solved whole, phantom included, in a single grouped pass.
+    whole = _group_solutions_task(terms.join(big, group_cols, "left_anti"), group_cols)
     if big.isEmpty():
-        pieces = _block_solutions_task(real, group_cols)
+        out = whole
     else:
-        # Groups too large for one task are split into partner-graph components;
-        # components still too large go to distributed conjugate gradient.
-        pieces = _block_solutions_task(real.join(big, group_cols, "left_anti"), group_cols)
-        blocked = assign_blocks(real.join(big, group_cols, "left_semi"), group_cols).checkpoint()
-        block_keys = [*group_cols, "_block"]
-        bcount = blocked.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("_terms"))
-        sized = blocked.join(bcount, block_keys)
-        fits = sized.where(F.col("_terms") <= task_limit)
-        pieces = pieces.unionByName(_block_solutions_task(fits, block_keys).drop("_block"))
-        large = sized.where(F.col("_terms") > task_limit)
-        if not large.isEmpty():
-            pieces = pieces.unionByName(_block_solutions_cg(large, group_cols, cg_tol, cg_max_iter))
+        out = whole.unionByName(_split_solutions(terms, real, big, group_cols, task_limit, cg_tol, cg_max_iter))
+    out = out.withColumn("dpr", F.col("opr") - F.col("ccwm"))
+    return out.select(*restore, "team_id", "opr", "ccwm", "dpr")
+
+
+def _split_solutions(terms: DataFrame, real: DataFrame, big: DataFrame, group_cols: list[str],
+                     task_limit: int, cg_tol: float, cg_max_iter: int) -> DataFrame:
+    """Groups too large for one task: partner-graph components, then one combine per group.
+
+    Components that fit one task are solved there; larger ones by distributed CG.
+    """
+    terms = terms.join(big, group_cols, "left_semi")
+    blocked = assign_blocks(real.join(big, group_cols, "left_semi"), group_cols).checkpoint()
+    block_keys = [*group_cols, "_block"]
+    bcount = blocked.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("_terms"))
+    sized = blocked.join(bcount, block_keys)
+    fits = sized.where(F.col("_terms") <= task_limit)
+    pieces = _block_solutions_task(fits, block_keys).drop("_block")
+    large = sized.where(F.col("_terms") > task_limit)
+    if not large.isEmpty():
+        pieces = pieces.unionByName(_block_solutions_cg(large, group_cols, cg_tol, cg_max_iter))
     pieces = pieces.checkpoint()
 
     is_ph = F.col("has_ph") | F.col("r0").isNull()
@@ -294,5 +358,4 @@ def solve_ratings(matches: DataFrame, group_cols: list[str] | None = None,
     phantom = g.where(F.col("MM") > 0).select(
         *group_cols, F.lit(None).cast("bigint").alias("team_id"),
         F.col("t_own").alias("opr"), F.col("t_margin").alias("ccwm"))
-    out = teams.unionByName(phantom).withColumn("dpr", F.col("opr") - F.col("ccwm"))
-    return out.select(*restore, "team_id", "opr", "ccwm", "dpr")
+    return teams.unionByName(phantom)
