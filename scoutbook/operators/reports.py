@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoutbook.functions.columns import display_time, event_label, team_label
 from scoutbook.operators.alliances import alliance_rows, participants, played
-from scoutbook.operators.sequence import sequence_number
+from scoutbook.operators.sequence import sequence_number, top_k_per_group
 
 
 def rating_leaderboard(ratings: DataFrame, teams: DataFrame) -> DataFrame:
@@ -193,9 +193,8 @@ def top_teams_by_region(ratings: DataFrame, teams: DataFrame, k: int = 10) -> Da
                 .agg(F.avg("opr").alias("season_opr"), F.count(F.lit(1)).alias("events")))
     t = teams.select(F.col("id").alias("team_id"), "number", "region")
     j = per_team.join(t, "team_id")
-    w = Window.partitionBy("region").orderBy(F.desc("season_opr"), F.asc("team_id"))
-    ranked = j.withColumn("place", F.row_number().over(w).cast("bigint"))
-    return ranked.where(F.col("place") <= k).select("region", "place", "team_id", "number", "season_opr", "events")
+    ranked = top_k_per_group(j, ["region"], [F.desc("season_opr"), F.asc("team_id")], k, "place", "team_id")
+    return ranked.select("region", "place", "team_id", "number", "season_opr", "events")
 
 
 def season_leaderboard(pooled: DataFrame, teams: DataFrame) -> DataFrame:

@@ -40,3 +40,18 @@ def _all(conds: list[Column]) -> Column:
     for c in conds:
         out = out & c
     return out
+
+
+def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int, name: str,
+                    salt_col: str, salts: int = 64) -> DataFrame:
+    """Rows ranked 1..k within each group, exactly, without sorting a hot group in one task.
+
+    The group is first cut into `salts` slices by a hash of `salt_col`; each slice keeps
+    its own top k, and the final ranking runs over at most k·salts rows per group.
+    """
+    salt = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salts))
+    first = (df.withColumn("_salt", salt)
+             .withColumn("_r", F.row_number().over(Window.partitionBy(*group_cols, "_salt").orderBy(*order)))
+             .where(F.col("_r") <= k).drop("_salt", "_r"))
+    ranked = first.withColumn(name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)).cast("bigint"))
+    return ranked.where(F.col(name) <= k)

@@ -63,18 +63,30 @@ def dimension_sync_check(spark: SparkSession, listed: DataFrame, stored_events:
     if stored_events is None:
         return n_listed.select("listed", F.lit(None).cast("bigint").alias("stored"),
                                F.col("listed").alias("missing"), F.lit(True).alias("sync"))
-    n_stored = stored_events.agg(F.count(F.lit(1)).alias("stored"))
-    n_missing = ids.join(stored_events.select("id"), "id", "left_anti").agg(F.count(F.lit(1)).alias("missing"))
-    return (n_listed.crossJoin(n_stored).crossJoin(n_missing)
-            .select("listed", "stored", "missing", (F.col("stored") != F.col("listed")).alias("sync")))
+    parts = [ids.select(F.lit("listed").alias("k")),
+             stored_events.select(F.lit("stored").alias("k")),
+             ids.join(stored_events.select("id"), "id", "left_anti").select(F.lit("missing").alias("k"))]
+    return _one_row_counts(parts, ["listed", "stored", "missing"]).select(
+        "listed", "stored", "missing", (F.col("stored") != F.col("listed")).alias("sync"))
+
+
+def _one_row_counts(parts: list[DataFrame], names: list[str]) -> DataFrame:
+    """Counts of several frames as one row: a tagged union and one global aggregate, no join."""
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    # The seed row guarantees one output row even when every part is empty.
+    u = u.unionByName(u.sparkSession.createDataFrame([("",)], "k string"))
+    return u.agg(*[F.count(F.when(F.col("k") == n, 1)).alias(n) for n in names])
 
 
 def _counts(name: str, new: DataFrame, stored: DataFrame, landed_ids: DataFrame) -> DataFrame:
     old = stored.select("id").where(F.col("id").isNotNull()).distinct()
-    rows = new.agg(F.count(F.lit(1)).alias("rows"))
-    inserted = new.select("id").join(old, "id", "left_anti").agg(F.count(F.lit(1)).alias("inserted"))
-    replaced = old.join(landed_ids, "id", "left_semi").agg(F.count(F.lit(1)).alias("replaced"))
-    return rows.crossJoin(inserted).crossJoin(replaced).select(F.lit(name).alias("table_name"), "*")
+    parts = [new.select(F.lit("rows").alias("k")),
+             new.select("id").join(old, "id", "left_anti").select(F.lit("inserted").alias("k")),
+             old.join(landed_ids, "id", "left_semi").select(F.lit("replaced").alias("k"))]
+    return _one_row_counts(parts, ["rows", "inserted", "replaced"]).select(
+        F.lit(name).alias("table_name"), "rows", "inserted", "replaced")
 
 
 def incremental_sync(spark: SparkSession, pages: dict[str, DataFrame], stored: dict[str, DataFrame | None],
