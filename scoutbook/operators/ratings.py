@@ -98,18 +98,25 @@ BLOCK_OUT = T.StructType([
 ])
 
 
-def _solve_block(keys, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Dense minimum-norm solve of one block's normal equations (one pandas task)."""
+def _arrays(pdf: pd.DataFrame):
     r0 = pdf["r0"].to_numpy(dtype="float64", na_value=np.nan)
     r1 = pdf["r1"].to_numpy(dtype="float64", na_value=np.nan)
     n = pdf["n"].to_numpy(dtype="float64")
     ph = pdf["has_ph"].to_numpy(dtype=bool)
-    rhs = pdf[["s_own", "s_margin"]].to_numpy(dtype="float64")
+    rhs = np.column_stack([pdf["s_own"].to_numpy(dtype="float64"), pdf["s_margin"].to_numpy(dtype="float64")])
+    return r0, r1, n, ph, rhs
+
+
+def _solve_arrays(r0, r1, n, ph, rhs):
+    """Dense or sparse minimum-norm solve of one block's normal equations.
+
+    Returns (team ids, X with columns u_own, u_margin, v, B with columns g_own, g_margin, h).
+    """
     ok0, ok1 = ~np.isnan(r0), ~np.isnan(r1)
     ids = np.unique(np.concatenate([r0[ok0], r1[ok1]]))
-    if ids.size == 0:
-        return pd.DataFrame({f.name: [] for f in BLOCK_OUT.fields})
     size = ids.size
+    if size == 0:
+        return ids.astype("int64"), np.zeros((0, 3)), np.zeros((0, 3))
     i0 = np.searchsorted(ids, r0[ok0])
     i1 = np.searchsorted(ids, r1[ok1])
     both = ok0 & ok1
@@ -118,23 +125,26 @@ def _solve_block(keys, pdf: pd.DataFrame) -> pd.DataFrame:
     rows = np.concatenate([i0, i1, j0, j1])
     cols = np.concatenate([i0, i1, j1, j0])
     vals = np.concatenate([n[ok0], n[ok1], n[both], n[both]])
+    B = np.empty((size, 3))
+    for c, w in enumerate((rhs[:, 0], rhs[:, 1], n * ph)):
+        B[:, c] = (np.bincount(i0, weights=w[ok0], minlength=size)
+                   + np.bincount(i1, weights=w[ok1], minlength=size))
     if size <= DENSE_LIMIT:
-        A = np.zeros((size, size))
-        np.add.at(A, (rows, cols), vals)
-    else:
-        A = (rows, cols, vals, size)
-    B = np.zeros((size, 3))
-    np.add.at(B, i0, np.column_stack([rhs[ok0], n[ok0] * ph[ok0]]))
-    np.add.at(B, i1, np.column_stack([rhs[ok1], n[ok1] * ph[ok1]]))
-    if size <= DENSE_LIMIT:
+        A = np.bincount(rows * size + cols, weights=vals, minlength=size * size).reshape(size, size)
         w, V = np.linalg.eigh(A)
         keep = w > EIGEN_RTOL * max(w.max(), 0.0)
         Vk = V[:, keep]
         X = Vk @ ((Vk.T @ B) / w[keep][:, None])
     else:
-        X = _sparse_cg(A, B)
+        X = _sparse_cg((rows, cols, vals, size), B)
+    return ids.astype("int64"), X, B
+
+
+def _solve_block(keys, pdf: pd.DataFrame) -> pd.DataFrame:
+    """One block's per-team pieces (u, v, g, h) for the cross-block combine."""
+    ids, X, B = _solve_arrays(*_arrays(pdf))
     return pd.DataFrame({
-        "team_id": ids.astype("int64"), "u_own": X[:, 0], "u_margin": X[:, 1], "v": X[:, 2],
+        "team_id": ids, "u_own": X[:, 0], "u_margin": X[:, 1], "v": X[:, 2],
         "g_own": B[:, 0], "g_margin": B[:, 1], "h": B[:, 2],
     })
 
@@ -189,24 +199,22 @@ def _phantom_shift(mm, bm, hv, gv, uv, vv):
 
 def _solve_group(keys, pdf: pd.DataFrame) -> pd.DataFrame:
     """A whole rating group in one task: block solve, then the phantom from the group's own sums."""
-    ph_rows = pdf["has_ph"].to_numpy(dtype=bool) | pdf["r0"].isna().to_numpy()
-    n = pdf["n"].to_numpy(dtype="float64")
+    r0, r1, n, ph, rhs = _arrays(pdf)
+    ph_rows = ph | np.isnan(r0)
     mm = float(n[ph_rows].sum())
-    teams = _solve_block(keys, pdf[pdf["r0"].notna()])
-    out = {"team_id": list(teams["team_id"]), "opr": [], "ccwm": []}
-    v = teams["v"].to_numpy(dtype="float64")
-    h = teams["h"].to_numpy(dtype="float64")
-    for k in ("own", "margin"):
-        bm = float(pdf[f"s_{k}"].to_numpy(dtype="float64")[ph_rows].sum())
-        u = teams[f"u_{k}"].to_numpy(dtype="float64")
-        g = teams[f"g_{k}"].to_numpy(dtype="float64")
+    real = ~np.isnan(r0)
+    ids, X, B = _solve_arrays(r0[real], r1[real], n[real], ph[real], rhs[real])
+    v, h = X[:, 2], B[:, 2]
+    cols = []
+    for k in (0, 1):
+        bm = float(rhs[ph_rows, k].sum())
+        u, g = X[:, k], B[:, k]
         t = _phantom_shift(mm, bm, float(h @ v), float(g @ v), float(u @ v), float(v @ v))
-        key = "opr" if k == "own" else "ccwm"
-        out[key] = list(u - t * v) + ([t] if mm > 0 else [])
+        cols.append(np.append(u - t * v, t) if mm > 0 else u - t * v)
+    team = pd.array(np.append(ids, 0) if mm > 0 else ids, dtype="Int64")
     if mm > 0:
-        out["team_id"].append(None)
-    return pd.DataFrame({"team_id": pd.array(out["team_id"], dtype="Int64"),
-                         "opr": out["opr"], "ccwm": out["ccwm"]})
+        team[-1] = pd.NA
+    return pd.DataFrame({"team_id": team, "opr": cols[0], "ccwm": cols[1]})
 
 
 def _group_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
@@ -218,10 +226,22 @@ def _group_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
             out[name] = val
         return out[[f.name for f in schema.fields]]
 
-    return (terms.select(*keys, "r0", "r1", "has_ph", "n", "s_own", "s_margin")
+    return (_spread(terms.select(*keys, "r0", "r1", "has_ph", "n", "s_own", "s_margin"), keys)
             .groupBy(*keys).applyInPandas(fn, schema))
 
 
+def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition solver input on its group keys with an explicit partition count.
+
+    The term table is small next to the work done on it in Python; left to adaptive
+    execution, its shuffle would be coalesced into a few partitions and the solves would
+    run on a few Python workers.  An explicit count keeps them spread over every core.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
+
+
 def _block_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
     schema = T.StructType([terms.schema[k] for k in keys] + BLOCK_OUT.fields)
 
@@ -231,7 +251,7 @@ def _block_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
             out[name] = val
         return out[[f.name for f in schema.fields]]
 
-    return (terms.select(*keys, "r0", "r1", "has_ph", "n", "s_own", "s_margin")
+    return (_spread(terms.select(*keys, "r0", "r1", "has_ph", "n", "s_own", "s_margin"), keys)
             .groupBy(*keys).applyInPandas(fn, schema))
 
 
