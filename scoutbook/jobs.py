@@ -303,6 +303,16 @@ def elimination_prediction(spark, root):
     return analysis.elimination_prediction(m, solve_ratings(m.where(F.col("round") == 2)))
 
 
+def division_ratings(spark, root):
+    """OPR, CCWM and DPR per (event, division): one least-squares system per division."""
+    return solve_ratings(_stored(spark, root, "matches"), group_cols=["event_id", "division_id"])
+
+
+def upset_report(spark, root):
+    m = _stored(spark, root, "matches")
+    return analysis.upset_report(m, solve_ratings(m.where(F.col("round") == 2)))
+
+
 def standings_from_matches(spark, root):
     return analysis.standings_from_matches(_stored(spark, root, "matches"), _stored(spark, root, "rankings"))
 

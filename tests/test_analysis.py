@@ -109,3 +109,29 @@ def test_absent_tables_read_empty_with_columns(spark, scratch):
     ev = present[present.table_name == "stored_events"].sort_values("position")
     assert list(ev.data_type) == ["bigint", "string", "string", "timestamp", "timestamp", "string", "boolean",
                                   "boolean", "bigint", "bigint"]
+
+
+def test_division_ratings_brute_force(spark):
+    from tests.test_ratings import brute_force
+    root = data_dir("odd")
+    m = tables.read_table(spark, root, "stored_matches").toPandas()
+    m = m[m.event_id.notna() & m.division_id.notna()]
+    m["event_id"] = m.event_id.astype("int64") * 1000 + m.division_id.astype("int64")
+    want = brute_force(m)
+    got = jobs.division_ratings(spark, root).toPandas()
+    got = got[got.event_id.notna() & got.division_id.notna()]
+    assert len(got) == len(want)
+    for r in got.itertuples():
+        e = want[(int(r.event_id) * 1000 + int(r.division_id), _k(r.team_id))]
+        assert abs(r.opr - e[0]) < 1e-6 * max(1, abs(e[0])) and abs(r.ccwm - e[1]) < 1e-6 * max(1, abs(e[1]))
+
+
+def test_upsets_are_mispredicted_wins(spark):
+    root = data_dir("sf0.01")
+    ups = jobs.upset_report(spark, root).toPandas()
+    assert ((ups.winner == "red") == (ups.red_score > ups.blue_score)).all()
+    assert ((ups.winner == "red") & (ups.red_opr < ups.blue_opr) | (ups.winner == "blue") & (ups.blue_opr < ups.red_opr)).all()
+    pred = jobs.elimination_prediction(spark, root).toPandas().set_index("event_id")
+    per = ups.groupby("event_id").size()
+    for ev, n in per.items():
+        assert n <= pred.loc[ev, "predicted"] - pred.loc[ev, "correct"]
