@@ -21,7 +21,8 @@ def page_checks(pages: DataFrame, listing: str) -> DataFrame:
     ids = F.transform("data", lambda r: r.id)
     checks = [
         _check(n <= m.per_page, "more records than per_page"),
-        _check(F.when(m.total == 0, n == 0).otherwise(n == m["to"] - m["from"] + 1),
+        _check(F.when(m.total.isNull(), F.lit(None)).when(m.total == 0, n == 0)
+               .otherwise(n == m["to"] - m["from"] + 1),
                "record count does not match from/to/total"),
         _check(m.current_page <= m.last_page, "current_page after last_page"),
         _check(m.next_page_url.isNull() == (m.current_page == m.last_page),

@@ -99,3 +99,67 @@ def test_sketches_meet_their_bounds(spark):
             target = -(-int(qq * 1000000) * len(vals) // 1000000)
             pos = [i + 1 for i, x in enumerate(vals) if x == v]
             assert pos and min(abs(x - target) for x in pos) <= 0.01 * len(vals) + 1
+
+
+def _iso(s):
+    import re
+    return s is not None and re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})", s)
+
+
+def test_match_failures_brute_force_on_odd(spark):
+    root = data_dir("odd")
+    pages = tables.read_pages(spark, root, "matches").toPandas()
+    want = set()
+    for p in pages.itertuples():
+        for pos, r in enumerate(p.data):
+            al = r["alliances"]
+            reasons = []
+            if r["id"] is None:
+                reasons.append("null_id")
+            colors = [a["color"] for a in al] if al is not None else None
+            if al is None or len(al) != 2 or "red" not in colors or "blue" not in colors:
+                reasons.append("alliances")
+            if al is not None and any(a["teams"] is None or len(a["teams"]) != 2 for a in al):
+                reasons.append("team_count")
+            ids = [None if t is None or t["team"] is None else t["team"]["id"]
+                   for a in (al if al is not None else []) for t in (a["teams"] if a["teams"] is not None else [])]
+            if any(i is None for i in ids):
+                reasons.append("null_team")
+            real = [i for i in ids if i is not None]
+            if len(set(real)) < len(real):
+                reasons.append("repeated_team")
+            scores = [a["score"] for a in (al if al is not None else [])]
+            if r["scored"] is True and any(x is None for x in scores):
+                reasons.append("null_score")
+            if r["scored"] is False and any(x is not None and x != 0 for x in scores):
+                reasons.append("unscored_nonzero")
+            if not _iso(r["scheduled"]) or not _iso(r["updated_at"]):
+                reasons.append("bad_time")
+            want |= {(p.page_id, pos, x) for x in reasons}
+    got = jobs.match_quality_quarantine(spark, root).toPandas()
+    assert {(r.page_id, r.position, r.reason) for r in got.itertuples()} == want
+
+
+def test_page_validation_brute_force_on_odd(spark):
+    root = data_dir("odd")
+    got = jobs.page_validation(spark, root).toPandas()
+    for listing, table in (("events", "events"), ("matches", "matches"), ("rankings", "rankings"), ("teams", "teams")):
+        pages = tables.read_pages(spark, root, table).toPandas()
+        g = got[got.listing == listing].set_index("page_id")
+        for p in pages.itertuples():
+            m, n = p.meta, len(p.data)
+            ids = [r["id"] for r in p.data]
+
+            def ok(cond):
+                return bool(cond) if cond is not None else False
+            checks = [
+                m["per_page"] is not None and n <= m["per_page"],
+                m["total"] is not None and ((n == 0) if m["total"] == 0 else
+                                            (m["to"] is not None and m["from"] is not None and n == m["to"] - m["from"] + 1)),
+                m["current_page"] is not None and m["last_page"] is not None and m["current_page"] <= m["last_page"],
+                m["current_page"] is not None and m["last_page"] is not None
+                and ((m["next_page_url"] is None) == (m["current_page"] == m["last_page"])),
+                all(i is not None for i in ids) and len(set(ids)) == len(ids),
+            ]
+            assert g.loc[p.page_id, "ok"] == all(ok(c) for c in checks)
+            assert g.loc[p.page_id, "n_records"] == n
