@@ -197,9 +197,11 @@ def _phantom_shift(mm, bm, hv, gv, uv, vv):
     return uv / (1.0 + vv)
 
 
-def _solve_group(keys, pdf: pd.DataFrame) -> pd.DataFrame:
-    """A whole rating group in one task: block solve, then the phantom from the group's own sums."""
-    r0, r1, n, ph, rhs = _arrays(pdf)
+def _solve_group(r0, r1, n, ph, rhs):
+    """A whole rating group: block solve, then the phantom from the group's own sums.
+
+    Returns (team ids, opr, ccwm, has_phantom); when has_phantom the last entry is the phantom.
+    """
     ph_rows = ph | np.isnan(r0)
     mm = float(n[ph_rows].sum())
     real = ~np.isnan(r0)
@@ -211,23 +213,68 @@ def _solve_group(keys, pdf: pd.DataFrame) -> pd.DataFrame:
         u, g = X[:, k], B[:, k]
         t = _phantom_shift(mm, bm, float(h @ v), float(g @ v), float(u @ v), float(v @ v))
         cols.append(np.append(u - t * v, t) if mm > 0 else u - t * v)
-    team = pd.array(np.append(ids, 0) if mm > 0 else ids, dtype="Int64")
-    if mm > 0:
-        team[-1] = pd.NA
-    return pd.DataFrame({"team_id": team, "opr": cols[0], "ccwm": cols[1]})
+    return ids, cols[0], cols[1], mm > 0
 
 
-def _group_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
-    schema = T.StructType([terms.schema[k] for k in keys] + GROUP_OUT.fields)
+def _solve_sorted(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """Solve every group of a frame sorted by its group keys."""
+    r0, r1, n, ph, rhs = _arrays(pdf)
+    kv = [pdf[k].to_numpy() for k in keys]
+    change = np.zeros(len(pdf), dtype=bool)
+    change[0] = True
+    for arr in kv:
+        change[1:] |= arr[1:] != arr[:-1]
+    starts = np.flatnonzero(change)
+    ends = np.append(starts[1:], len(pdf))
+    parts = {k: [] for k in keys}
+    team, missing, opr, ccwm = [], [], [], []
+    for a, b in zip(starts, ends):
+        ids, o, c, phantom = _solve_group(r0[a:b], r1[a:b], n[a:b], ph[a:b], rhs[a:b])
+        team.append(np.append(ids, 0) if phantom else ids)
+        missing.append(np.arange(len(o)) == len(ids))  # the phantom row has no team id
+        opr.append(o)
+        ccwm.append(c)
+        for k, arr in zip(keys, kv):
+            parts[k].append(np.repeat(arr[a], len(o)))
+    if not team:
+        return pd.DataFrame({**{k: [] for k in keys}, "team_id": [], "opr": [], "ccwm": []})
+    out = {k: np.concatenate(v) for k, v in parts.items()}
+    out["team_id"] = pd.arrays.IntegerArray(np.concatenate(team).astype("int64"), np.concatenate(missing))
+    out["opr"] = np.concatenate(opr)
+    out["ccwm"] = np.concatenate(ccwm)
+    return pd.DataFrame(out)
 
-    def fn(key, pdf):
-        out = _solve_group(key, pdf)
-        for name, val in zip(keys, key):
-            out[name] = val
-        return out[[f.name for f in schema.fields]]
 
-    return (_spread(terms.select(*keys, "r0", "r1", "has_ph", "n", "s_own", "s_margin"), keys)
-            .groupBy(*keys).applyInPandas(fn, schema))
+def _group_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
+    """Solve every group in the task that holds it.
+
+    Input is hash-partitioned on the group keys and sorted within partitions, and each
+    partition is read as Arrow batches; the groups complete in a batch are solved
+    together, and a group cut by a batch boundary is carried into the next batch.
+    """
+    schema = T.StructType([terms.schema[k] for k in keys] + GROUP_OUT.fields)
+    cols = [*keys, "r0", "r1", "has_ph", "n", "s_own", "s_margin"]
+
+    def fn(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = np.ones(len(pdf), dtype=bool)
+            for k in keys:
+                arr = pdf[k].to_numpy()
+                last &= arr == arr[-1]
+            cut = int(np.flatnonzero(~last)[-1]) + 1 if (~last).any() else 0
+            carry = pdf.iloc[cut:].reset_index(drop=True)
+            if cut:
+                yield _solve_sorted(pdf.iloc[:cut].reset_index(drop=True), keys)[[f.name for f in schema.fields]]
+        if carry is not None and len(carry):
+            yield _solve_sorted(carry, keys)[[f.name for f in schema.fields]]
+
+    ordered = _spread(terms.select(*cols), keys).sortWithinPartitions(*keys)
+    return ordered.mapInPandas(fn, schema)
 
 
 def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -315,18 +362,25 @@ def solve_ratings(matches: DataFrame, group_cols: list[str] | None = None,
     restore = [F.when(F.col(f"_gn{i}"), F.lit(None)).otherwise(F.col(f"_gk{i}"))
                .cast(matches.schema[c].dataType).alias(c) for i, c in enumerate(outer)]
     group_cols = keyed
-    # The term table feeds the size probe, the block solves and the phantom sums; it is
-    # kept in memory (spilling to disk) rather than recomputed from the scan for each.
-    terms = normal_terms(rated_alliances(matches, group_cols), group_cols).persist(StorageLevel.MEMORY_AND_DISK)
-    real = terms.where(F.col("r0").isNotNull())
-    counts = real.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_terms"))
-    big = counts.where(F.col("_terms") > task_limit).select(*group_cols)
-    # Groups that fit one task are solved whole, phantom included, in a single grouped pass.
-    whole = _group_solutions_task(terms.join(big, group_cols, "left_anti"), group_cols)
-    if big.isEmpty():
-        out = whole
+    alliances = rated_alliances(matches, group_cols)
+    terms = normal_terms(alliances, group_cols)
+    # Size probe.  A group has at most as many terms as alliances, so when no group has more
+    # alliances than the limit (one aggregate over the key columns), every group is solved in
+    # one grouped pass over a lazily planned term table.
+    most = alliances.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+    if most is None or most <= task_limit:
+        out = _group_solutions_task(terms, group_cols)
     else:
-        out = whole.unionByName(_split_solutions(terms, real, big, group_cols, task_limit, cg_tol, cg_max_iter))
+        # The term table feeds the exact probe, the solves and the phantom sums; it is
+        # kept (memory, then disk) rather than recomputed from the scan for each.
+        terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
+        real = terms.where(F.col("r0").isNotNull())
+        counts = real.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_terms"))
+        big = counts.where(F.col("_terms") > task_limit).select(*group_cols)
+        # Groups that fit one task are solved whole, phantom included, in one grouped pass.
+        out = _group_solutions_task(terms.join(big, group_cols, "left_anti"), group_cols)
+        if not big.isEmpty():
+            out = out.unionByName(_split_solutions(terms, real, big, group_cols, task_limit, cg_tol, cg_max_iter))
     out = out.withColumn("dpr", F.col("opr") - F.col("ccwm"))
     return out.select(*restore, "team_id", "opr", "ccwm", "dpr")
 

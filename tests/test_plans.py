@@ -45,5 +45,5 @@ def test_no_python_outside_the_solver(spark, name):
 
 def test_ratings_use_one_grouped_python_pass(spark):
     p = plan(jobs.team_ratings(spark, data_dir("sf0.001")))
-    assert p.count("FlatMapGroupsInPandas (") == 1
+    assert p.count("MapInPandas (") == 1 and "FlatMapGroupsInPandas" not in p
     assert "BatchEvalPython" not in p and "CartesianProduct" not in p

@@ -147,3 +147,17 @@ def test_leaderboard_drops_unstored_after_solving(spark, data_root):
         g = g.sort_values("place")
         assert list(g.place) == list(range(1, len(g) + 1))
         assert (g.opr.diff().dropna() <= 1e-12).all()
+
+
+def test_groups_cut_by_arrow_batches_are_carried_whole(spark):
+    m = tables.read_table(spark, data_dir("odd"), "stored_matches")
+    base = solve_ratings(m).toPandas()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        small = solve_ratings(m).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    key = ["event_id", "team_id"]
+    j = base.merge(small, on=key, how="outer", suffixes=("", "_s"), indicator=True)
+    assert (j._merge == "both").all() and len(j) == len(base)
+    assert np.allclose(j.opr, j.opr_s, atol=1e-9) and np.allclose(j.ccwm, j.ccwm_s, atol=1e-9)
