@@ -18,7 +18,7 @@ from scoutbook.operators import alliances, analysis, flatten, quality, reports,
 from scoutbook.operators.ratings import solve_ratings
 from scoutbook.plans import selection, sync
 from scoutbook.sources import tables
-from scoutbook.sources.store import VersionedTable, new_run_folder
+from scoutbook.sources.store import UpsertLog, VersionedTable, new_run_folder
 from scoutbook.streaming import refresh
 
 # Default parameters of the sync and selection jobs.
@@ -434,15 +434,16 @@ def incremental_sync(spark, root):
 
 def _stream(spark, root, listing, maintainer=None, derived_schema=None):
     base = new_run_folder(spark, f"stream-{listing}")
-    table = VersionedTable(spark, f"{base}/table", schemas.STORED[f"stored_{listing}"])
+    schema, by_updated = refresh.LISTING_COLS[listing]
+    log = UpsertLog(spark, f"{base}/table", schema, by_updated)
     initial = _stored(spark, root, listing)
     hook = None
     if maintainer is not None:
         hook = maintainer(spark, VersionedTable(spark, f"{base}/derived", derived_schema))
         hook.initialise(initial)
     refresh.run_upsert_stream(spark, tables.table_path(root, schemas.PAGE_TABLES[listing]), listing, initial,
-                              table, f"{base}/checkpoint", after_batch=hook)
-    return table.read() if hook is None else hook.table.read()
+                              log, f"{base}/checkpoint", after_batch=hook)
+    return log.current() if hook is None else hook.table.read()
 
 
 def streaming_refresh(spark, root):

@@ -31,6 +31,15 @@ def _order_key(by_updated: bool) -> Column:
     return F.struct(*parts)
 
 
+def tag_stored(df: DataFrame) -> DataFrame:
+    """Mark stored rows: they lose every tie to a landed version and carry no landing data."""
+    return _tag(df, STORED_SOURCE)
+
+
+def tag_landed(df: DataFrame) -> DataFrame:
+    return _tag(df, LANDED_SOURCE)
+
+
 def _tag(df: DataFrame, src: int) -> DataFrame:
     if src == STORED_SOURCE:
         return (df.withColumn("_src", F.lit(STORED_SOURCE))
@@ -46,6 +55,7 @@ def pick_current(versions: DataFrame, cols: list[str], by_updated: bool,
     value_cols = [c for c in cols if c != "id"]
     if keep_provenance:
         value_cols += ["_src", "landed_at", "page_id", "position"]
+    versions = versions.withColumn("position", F.col("position").cast("int"))
     picked = (versions.where(F.col("id").isNotNull())
               .groupBy("id")
               .agg(F.max_by(F.struct(*value_cols), _order_key(by_updated)).alias("_w")))

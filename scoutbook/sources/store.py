@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from scoutbook.operators.versions import pick_current, tag_landed, tag_stored
 from scoutbook.sources.tables import _fs
 
 SUCCESS = "_SUCCESS"
@@ -88,3 +89,69 @@ class VersionedTable:
             version = f"{version}-{uuid.uuid4().hex[:8]}"
         df.select([f.name for f in self.schema.fields]).write.parquet(f"{self.path}/{version}")
         return version
+
+
+class UpsertLog:
+    """A table kept as a base version plus one small delta per applied batch.
+
+    Upserts here keep, per id, the version with the greatest ordering key, a rule that
+    is associative and idempotent.  So a batch need not rewrite the table: it writes
+    only its own winners (one row per id of the batch, with landing provenance) as a
+    delta, and the table at any batch is the same max-by over the base and the deltas
+    up to that batch.  Every ``compact_every`` batches the deltas are folded into a new
+    base, which keeps the provenance so later deltas still order correctly against it.
+    Deltas are named by batch number and a complete delta is never rewritten, so a
+    replayed batch changes nothing.
+    """
+
+    PROVENANCE = [("_src", T.IntegerType()), ("landed_at", T.TimestampType()),
+                  ("page_id", T.LongType()), ("position", T.IntegerType())]
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, by_updated: bool):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.by_updated = by_updated
+        full = T.StructType(list(schema.fields) + [T.StructField(n, t) for n, t in self.PROVENANCE])
+        self.base = VersionedTable(spark, f"{self.path}/base", full)
+        self.deltas = VersionedTable(spark, f"{self.path}/delta", full)
+        self.cols = [f.name for f in schema.fields]
+
+    @staticmethod
+    def _name(n: int) -> str:
+        return f"v{n:06d}"
+
+    def initialise(self, stored: DataFrame) -> None:
+        if self.base.current_version() is None:
+            self.base.write(tag_stored(stored.select(*self.cols)), self._name(0))
+
+    def has_batch(self, n: int) -> bool:
+        return self.deltas.has_version(self._name(n))
+
+    def append(self, n: int, landed: DataFrame) -> None:
+        """Write batch n's winners (landed records with page_id, position, landed_at)."""
+        if self.has_batch(n):
+            return
+        winners = pick_current(tag_landed(landed.select(*self.cols, "landed_at", "page_id", "position")),
+                               self.cols, self.by_updated, keep_provenance=True)
+        self.deltas.write(winners, self._name(n))
+
+    def _parts(self, upto: int | None) -> DataFrame:
+        bases = [b for b in self.base.complete_versions() if upto is None or int(b[1:7]) <= upto]
+        base = bases[-1]
+        start = int(base[1:7])
+        parts = self.base.read(base)
+        for d in self.deltas.complete_versions():
+            k = int(d[1:7])
+            if k > start and (upto is None or k <= upto):
+                parts = parts.unionByName(self.deltas.read(d))
+        return parts
+
+    def current(self, upto: int | None = None, keep_provenance: bool = False) -> DataFrame:
+        """The table as of batch `upto` (default: every applied batch)."""
+        return pick_current(self._parts(upto), self.cols, self.by_updated, keep_provenance)
+
+    def compact(self, n: int) -> None:
+        """Fold base and deltas up to batch n into a new base (kept if it already exists)."""
+        if not self.base.has_version(self._name(n)):
+            self.base.write(self.current(n, keep_provenance=True), self._name(n))

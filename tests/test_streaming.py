@@ -7,7 +7,7 @@ from scoutbook import jobs, schemas
 from scoutbook.operators import flatten, versions
 from scoutbook.operators.ratings import solve_ratings
 from scoutbook.sources import tables
-from scoutbook.sources.store import VersionedTable
+from scoutbook.sources.store import UpsertLog
 from scoutbook.streaming import refresh
 from tests.compare import data_dir
 
@@ -31,33 +31,35 @@ def test_stream_in_batches_with_restart_equals_batch_merge(spark, scratch):
     pages = tables.read_pages(spark, root, "matches")
     landing = f"{scratch}/landing"
     source = f"{landing}/part-*/*.parquet"
-    table = VersionedTable(spark, f"{scratch}/table", schemas.STORED_MATCHES)
+    log = UpsertLog(spark, f"{scratch}/table", schemas.STORED_MATCHES, by_updated=True)
     cp = f"{scratch}/checkpoint"
     # The first run sees two of four landings, as if the job had stopped midway.
     _land(pages, landing, 4, [1, 2])
-    refresh.run_upsert_stream(spark, source, "matches", stored, table, cp, max_files_per_trigger=1)
+    refresh.run_upsert_stream(spark, source, "matches", stored, log, cp, max_files_per_trigger=1, compact_every=3)
     _land(pages, landing, 4, [3, 4])
-    refresh.run_upsert_stream(spark, source, "matches", stored, table, cp, max_files_per_trigger=1)
+    refresh.run_upsert_stream(spark, source, "matches", stored, log, cp, max_files_per_trigger=1, compact_every=3)
     expected = versions.merge_by_id(stored, flatten.flatten_matches(pages), COLS, by_updated=True)
-    final = table.read()
+    final = log.current()
     assert _sorted(final) == _sorted(expected)
-    assert len(table.complete_versions()) == 5  # initial state plus one version per landed file
+    assert len(log.deltas.complete_versions()) == 4  # one delta per landed file
+    assert log.base.complete_versions() == ["v000000", "v000003"]  # compacted after the third batch
     # A further run with nothing new changes nothing.
-    before = table.current_version()
-    refresh.run_upsert_stream(spark, source, "matches", stored, table, cp, max_files_per_trigger=1)
-    assert table.current_version() == before
+    refresh.run_upsert_stream(spark, source, "matches", stored, log, cp, max_files_per_trigger=1, compact_every=3)
+    assert len(log.deltas.complete_versions()) == 4 and _sorted(log.current()) == _sorted(expected)
 
 
 def test_replayed_batch_is_a_no_op(spark, scratch):
     root = data_dir("sf0.001")
     stored = tables.read_table(spark, root, "stored_rankings")
-    pages = tables.read_pages(spark, root, "rankings")
-    table = VersionedTable(spark, f"{scratch}/t", schemas.STORED_RANKINGS)
-    table.write(stored, "v000000")
-    merged = versions.merge_by_id(stored, flatten.flatten_rankings(pages), schemas.columns(schemas.STORED_RANKINGS), False)
-    v = table.write(merged, "v000001")
-    again = table.write(merged.limit(0), "v000001")  # same batch id: kept, not rewritten
-    assert v == again and table.read().count() == merged.count()
+    landed = flatten.flatten_rankings(tables.read_pages(spark, root, "rankings"))
+    log = UpsertLog(spark, f"{scratch}/t", schemas.STORED_RANKINGS, by_updated=False)
+    log.initialise(stored)
+    log.append(1, landed)
+    log.append(1, landed.limit(0))  # the same batch again: its complete delta is kept
+    cols = schemas.columns(schemas.STORED_RANKINGS)
+    assert _sorted(log.current()) == _sorted(versions.merge_by_id(stored, landed, cols, False))
+    log.compact(1)
+    assert _sorted(log.current()) == _sorted(versions.merge_by_id(stored, landed, cols, False))
 
 
 def test_streaming_ratings_equal_batch_ratings(spark):
