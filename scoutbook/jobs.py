@@ -329,7 +329,7 @@ def page_validation(spark, root):
     for listing in LISTINGS:
         pages = _pages(spark, root, listing)
         checks = quality.page_checks(pages, listing)
-        _, bad = quality.split_valid_pages(pages, listing)
+        _, bad = quality.split_valid_pages(pages)
         bad.write.parquet(f"{folder}/{listing}")
         out = checks if out is None else out.unionByName(checks)
     return out

@@ -14,8 +14,8 @@ def _check(cond: Column, reason: str) -> Column:
     return F.when(F.coalesce(cond, F.lit(False)), F.lit(None)).otherwise(F.lit(reason))
 
 
-def page_checks(pages: DataFrame, listing: str) -> DataFrame:
-    """One row per page: listing, page_id, path, n_records, ok, reason (first failed check)."""
+def page_failure(pages: DataFrame) -> Column:
+    """The first failed envelope check of a page as text, or null when the page is consistent."""
     m = F.col("meta")
     n = F.size("data")
     ids = F.transform("data", lambda r: r.id)
@@ -30,18 +30,21 @@ def page_checks(pages: DataFrame, listing: str) -> DataFrame:
         _check(~F.exists(ids, lambda x: x.isNull()), "record with null id"),
         _check(F.size(F.array_distinct(ids)) == n, "record id repeated in page"),
     ]
-    reason = F.coalesce(*checks)
-    return pages.select(F.lit(listing).alias("listing"), "page_id", m.path.alias("path"),
-                        n.cast("int").alias("n_records"), reason.isNull().alias("ok"),
+    return F.coalesce(*checks)
+
+
+def page_checks(pages: DataFrame, listing: str) -> DataFrame:
+    """One row per page: listing, page_id, path, n_records, ok, reason (first failed check)."""
+    reason = page_failure(pages)
+    return pages.select(F.lit(listing).alias("listing"), "page_id", F.col("meta.path").alias("path"),
+                        F.size("data").cast("int").alias("n_records"), reason.isNull().alias("ok"),
                         reason.alias("reason"))
 
 
-def split_valid_pages(pages: DataFrame, listing: str) -> tuple[DataFrame, DataFrame]:
-    """(pages that pass, pages that fail with their reason)."""
-    checked = pages.join(page_checks(pages, listing).select("page_id", "ok", "reason"), "page_id")
-    good = checked.where("ok").drop("ok", "reason")
-    bad = checked.where(~F.col("ok"))
-    return good, bad
+def split_valid_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(pages that pass, pages that fail with their reason); a projection, no join."""
+    checked = pages.withColumn("reason", page_failure(pages))
+    return checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())
 
 
 def match_record_failures(pages: DataFrame) -> DataFrame:
