@@ -32,8 +32,3 @@ def team_label(team_name: Column, organization: Column) -> Column:
 def display_time(c: Column) -> Column:
     """'4 Oct 2025, 5:00 AM' rendering of a UTC timestamp; null stays null."""
     return F.date_format(c, "d MMM yyyy, h:mm a")
-
-
-def row_fingerprint(cols: list[str]) -> Column:
-    """A null-aware fingerprint of a row's values, to compare versions without a join on every column."""
-    return F.xxhash64(*[F.struct(F.lit(i), F.col(c)) for i, c in enumerate(cols)])

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from scoutbook import schemas
 from scoutbook.functions.columns import parse_instant
 
-PROVENANCE_COLS = ["page_id", "position", "landed_at"]
-
-
 def explode_records(pages: DataFrame) -> DataFrame:
     """One row per element of data[]: page_id, position, landed_at, page_number, r (the record)."""
     return pages.select(

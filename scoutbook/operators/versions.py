@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 STORED_SOURCE = 0
 LANDED_SOURCE = 1
@@ -79,22 +78,3 @@ def merge_by_id(stored: DataFrame, landed: DataFrame, cols: list[str], by_update
             .unionByName(_tag(landed.select(*cols, "landed_at", "page_id", "position"),
                               LANDED_SOURCE)))
     return pick_current(both, cols, by_updated, keep_provenance)
-
-
-def merge_counts(stored: DataFrame, merged_with_source: DataFrame) -> DataFrame:
-    """rows / inserted / replaced of a merge, from its result with provenance kept.
-
-    inserted = ids new to the table; replaced = stored ids whose winner is landed.
-    """
-    old = stored.select("id").where(F.col("id").isNotNull()).distinct().withColumn("_old", F.lit(True))
-    j = merged_with_source.select("id", "_src").join(old, "id", "left")
-    return j.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("_old").isNull(), 1).otherwise(0)).cast("bigint").alias("inserted"),
-        F.sum(F.when(F.col("_old") & (F.col("_src") == LANDED_SOURCE), 1).otherwise(0))
-        .cast("bigint").alias("replaced"),
-    )
-
-
-def with_types(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
