@@ -77,26 +77,32 @@ def _listed_events(spark, root):
 # ---- sources and flattening -------------------------------------------------------------
 
 def page_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed record of the four listings, one row each, with page, landing time and position; no page cap."""
     return flatten.page_records(_all_pages(spark, root))
 
 
 def flatten_events(spark, root):
+    """Landed event records as stored event columns plus region, times parsed to UTC."""
     return flatten.flatten_events(_pages(spark, root, "events"))
 
 
 def flatten_teams(spark, root):
+    """Landed team records as stored team columns; region, postcode and city from the location."""
     return flatten.flatten_teams(_pages(spark, root, "teams"))
 
 
 def flatten_matches(spark, root):
+    """Landed match records with alliances pivoted to red/blue slot columns by colour and position."""
     return flatten.flatten_matches(_pages(spark, root, "matches"))
 
 
 def flatten_rankings(spark, root):
+    """Landed ranking records as stored ranking columns."""
     return flatten.flatten_rankings(_pages(spark, root, "rankings"))
 
 
 def conform_columns(spark, root):
+    """Stored and landed match rows in one fixed column set; missing columns as typed nulls."""
     target = schemas.T.StructType([schemas.T.StructField("source", schemas.S),
                                  *schemas.PROVENANCE.fields[:2], *schemas.STORED_MATCHES.fields])
     stored = _stored(spark, root, "matches").withColumn("source", F.lit("stored"))
@@ -105,20 +111,24 @@ def conform_columns(spark, root):
 
 
 def table_scan(spark, root):
+    """The stored events table whole; empty with its declared columns when absent."""
     return _stored(spark, root, "events")
 
 
 def describe_tables(spark, root):
+    """Columns and types of each stored table, and whether it exists."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return tables.describe_tables(spark, root)
 
 
 def table_counts(spark, root):
+    """Row count of each stored table and whether it is empty (null when absent)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return tables.table_counts(spark, root)
 
 
 def json_roundtrip(spark, root):
+    """Exports stored matches as JSON lines to the shared folder and reads them back with the declared schema."""
     folder = new_run_folder(spark, "matches-json")
     fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     (_stored(spark, root, "matches").write.option("timestampFormat", fmt)
@@ -129,19 +139,23 @@ def json_roundtrip(spark, root):
 # ---- selections -------------------------------------------------------------------------
 
 def events_in_region_since(spark, root):
+    """Current events of the configured region starting on or after the configured date."""
     return _listed_events(spark, root)
 
 
 def events_by_ids(spark, root):
+    """Current landed events whose ids are referenced by stored matches."""
     ids = _stored(spark, root, "matches").select(F.col("event_id").alias("id")).where(F.col("id").isNotNull())
     return selection.events_by_ids(_current_events(spark, root), ids)
 
 
 def events_between(spark, root):
+    """Current events held entirely within the configured date range."""
     return selection.events_between(_current_events(spark, root), RANGE_LO, RANGE_HI)
 
 
 def teams_for_events(spark, root):
+    """Current high-school teams attending any listed event (stored or landed matches)."""
     attend = selection.attendance(_stored(spark, root, "matches"),
                                   flatten.flatten_matches(_pages(spark, root, "matches")))
     teams = selection.current_teams(_pages(spark, root, "teams"))
@@ -149,11 +163,13 @@ def teams_for_events(spark, root):
 
 
 def matches_for_events(spark, root):
+    """Current landed matches of the listed events in the configured division."""
     cur = selection.current_matches(_pages(spark, root, "matches"))
     return selection.children_for_events(cur, _listed_events(spark, root), MATCH_COLS, DIVISION)
 
 
 def rankings_for_events(spark, root):
+    """Current landed rankings of the listed events in the configured division."""
     cur = selection.current_rankings(_pages(spark, root, "rankings"))
     return selection.children_for_events(cur, _listed_events(spark, root), RANKING_COLS, DIVISION)
 
@@ -161,79 +177,98 @@ def rankings_for_events(spark, root):
 # ---- simple reports ---------------------------------------------------------------------
 
 def event_labels(spark, root):
+    """Display label 'MM/dd/yyyy name' for every stored event, numbered newest first."""
     return reports.event_labels(_stored(spark, root, "events"))
 
 
 def event_matches(spark, root):
+    """All stored matches of the configured event."""
     return reports.event_matches(_stored(spark, root, "matches"), CHOSEN_EVENT)
 
 
 def formatted_tables(spark, root):
+    """Stored event and match ids and times rendered as display text."""
     return reports.formatted_tables(_stored(spark, root, "events"), _stored(spark, root, "matches"))
 
 
 def match_schedule(spark, root):
+    """Each event's matches in playing order with team numbers and scores."""
     return reports.match_schedule(_stored(spark, root, "matches"))
 
 
 def event_standings(spark, root):
+    """Each event's official standings in rank order within its division."""
     return reports.event_standings(_stored(spark, root, "rankings"))
 
 
 def ranking_summary(spark, root):
+    """All-time totals and means of wins, losses and ranking points per team."""
     return reports.ranking_summary(_stored(spark, root, "rankings"))
 
 
 def participants(spark, root):
+    """Distinct teams that played in each event."""
     return alliances.participants(_stored(spark, root, "matches"))
 
 
 def alliance_incidence(spark, root):
+    """Member teams of each alliance of each stored match."""
     return alliances.alliance_incidence(_stored(spark, root, "matches"))
 
 
 def alliance_scores(spark, root):
+    """Own score, opposing score and margin of each alliance."""
     return alliances.alliance_scores(_stored(spark, root, "matches"))
 
 
 def team_match_history(spark, root):
+    """Every match of every team with partner, scores and result."""
     return alliances.team_match_history(_stored(spark, root, "matches"))
 
 
 def head_to_head(spark, root):
+    """Meetings and results of every pair of teams that faced each other."""
     return alliances.head_to_head(_stored(spark, root, "matches"))
 
 
 def partner_stats(spark, root):
+    """Matches, wins and mean score of every pair of alliance partners."""
     return alliances.partner_stats(_stored(spark, root, "matches"))
 
 
 def high_score_leaders(spark, root):
+    """The season's highest alliance scores, ties at the cut kept."""
     return reports.high_score_leaders(_stored(spark, root, "matches"))
 
 
 def weekly_score_trend(spark, root):
+    """Played matches, mean alliance score and mean margin per week."""
     return reports.weekly_score_trend(_stored(spark, root, "matches"))
 
 
 def approx_score_quantiles(spark, root):
+    """Median and 90th percentile of alliance scores per event from a mergeable sketch."""
     return reports.approx_score_quantiles(_stored(spark, root, "matches"))
 
 
 def approx_distinct_teams(spark, root):
+    """Distinct teams per event from an HLL sketch."""
     return reports.approx_distinct_teams(_stored(spark, root, "matches"))
 
 
 def event_completeness(spark, root):
+    """Whether each stored event's matches are all scored and its rankings final."""
     return reports.event_completeness(_stored(spark, root, "events"), _stored(spark, root, "matches"),
                                       _stored(spark, root, "rankings"))
 
 
 def referential_orphans(spark, root):
+    """Stored matches and rankings pointing at events or teams that are not stored."""
     return reports.referential_orphans(*[_stored(spark, root, k) for k in LISTINGS])
 
 
 def region_season_summary(spark, root):
+    """Teams, active teams, matches and mean wins per team region."""
     return reports.region_season_summary(_stored(spark, root, "teams"), _stored(spark, root, "matches"),
                                          _stored(spark, root, "rankings"))
 
@@ -241,64 +276,79 @@ def region_season_summary(spark, root):
 # ---- ratings ----------------------------------------------------------------------------
 
 def team_ratings(spark, root):
+    """OPR, CCWM and DPR of every team at every event, all events in one job."""
     return _ratings(spark, root)
 
 
 def opr(spark, root):
+    """Offensive power rating per team and event."""
     return _ratings(spark, root).select("event_id", "team_id", "opr")
 
 
 def ccwm(spark, root):
+    """Winning-margin contribution per team and event."""
     return _ratings(spark, root).select("event_id", "team_id", "ccwm")
 
 
 def dpr(spark, root):
+    """Points allowed per team and event (OPR minus CCWM)."""
     return _ratings(spark, root).select("event_id", "team_id", "dpr")
 
 
 def pooled_ratings(spark, root):
+    """OPR, CCWM and DPR over the whole season as one least-squares system."""
     return solve_ratings(_stored(spark, root, "matches"), group_cols=[])
 
 
 def rating_leaderboard(spark, root):
+    """Per-event leaderboard of stored teams by OPR, labelled with name and organisation."""
     return _leaderboard(spark, root)
 
 
 def ratings_with_ranks(spark, root):
+    """Leaderboard rows beside the official ranking of the same team at the same event."""
     return _ratings_with_ranks(spark, root)
 
 
 def comparison_series(spark, root):
+    """Chart points: average points against rank, against OPR, and rank against OPR."""
     return reports.comparison_series(_ratings_with_ranks(spark, root))
 
 
 def rating_residuals(spark, root):
+    """How well per-event OPR reproduces alliance scores (RMSE, largest error)."""
     m = _stored(spark, root, "matches")
     return analysis.rating_residuals(m, solve_ratings(m))
 
 
 def rank_rating_correlation(spark, root):
+    """Spearman correlation of official rank and OPR per event."""
     return analysis.rank_rating_correlation(_ratings_with_ranks(spark, root))
 
 
 def team_rating_history(spark, root):
+    """Each team's ratings from event to event, with the change since its previous event."""
     return reports.team_rating_history(_ratings(spark, root), _stored(spark, root, "events"))
 
 
 def top_teams_by_region(spark, root):
+    """The ten best teams of each region by mean event OPR."""
     return reports.top_teams_by_region(_ratings(spark, root), _stored(spark, root, "teams"))
 
 
 def season_leaderboard(spark, root):
+    """All stored teams placed by season-wide pooled OPR."""
     return reports.season_leaderboard(pooled_ratings(spark, root), _stored(spark, root, "teams"))
 
 
 def event_overview(spark, root):
+    """One row per event: size, play, mean score and its top team by OPR."""
     return reports.event_overview(_stored(spark, root, "events"), _stored(spark, root, "matches"),
                                   _leaderboard(spark, root))
 
 
 def elimination_prediction(spark, root):
+    """How often qualification OPR picks elimination winners, per event."""
     m = _stored(spark, root, "matches")
     return analysis.elimination_prediction(m, solve_ratings(m.where(F.col("round") == 2)))
 
@@ -309,21 +359,25 @@ def division_ratings(spark, root):
 
 
 def upset_report(spark, root):
+    """Elimination matches won by the alliance with the lower summed qualification OPR."""
     m = _stored(spark, root, "matches")
     return analysis.upset_report(m, solve_ratings(m.where(F.col("round") == 2)))
 
 
 def standings_from_matches(spark, root):
+    """Standings recomputed from qualification results beside the official ones."""
     return analysis.standings_from_matches(_stored(spark, root, "matches"), _stored(spark, root, "rankings"))
 
 
 def team_play_components(spark, root):
+    """Connected groups of teams linked by shared matches."""
     return analysis.team_play_components(_stored(spark, root, "matches"))
 
 
 # ---- quality ----------------------------------------------------------------------------
 
 def page_validation(spark, root):
+    """Envelope checks of every landed page; failing pages written to a quarantine folder."""
     folder = new_run_folder(spark, "page-quarantine")
     out = None
     for listing in LISTINGS:
@@ -336,6 +390,7 @@ def page_validation(spark, root):
 
 
 def match_quality_quarantine(spark, root):
+    """Failed checks of landed match records, written to a quarantine folder."""
     folder = new_run_folder(spark, "match-quarantine")
     pages = _pages(spark, root, "matches")
     failures = quality.match_record_failures(pages)
@@ -344,10 +399,12 @@ def match_quality_quarantine(spark, root):
 
 
 def duplicate_record_audit(spark, root):
+    """Records landed more than once: occurrences, pages and distinct versions."""
     return quality.duplicate_record_audit(_all_pages(spark, root))
 
 
 def landing_lag(spark, root):
+    """Seconds from each match page's newest update to its landing."""
     return quality.landing_lag(_pages(spark, root, "matches"))
 
 
@@ -362,22 +419,27 @@ def _merge_job(spark, root, listing, cols, by_updated, label):
 
 
 def merge_matches(spark, root):
+    """Stored matches upserted with every landed version (newest update wins), written as a new version."""
     return _merge_job(spark, root, "matches", MATCH_COLS, True, "matches")
 
 
 def merge_events(spark, root):
+    """Stored events upserted with landed versions (latest landing wins), written as a new version."""
     return _merge_job(spark, root, "events", EVENT_COLS, False, "events")
 
 
 def merge_teams(spark, root):
+    """Stored teams upserted with landed versions, written as a new version."""
     return _merge_job(spark, root, "teams", TEAM_COLS, False, "teams")
 
 
 def merge_rankings(spark, root):
+    """Stored rankings upserted with landed versions, written as a new version."""
     return _merge_job(spark, root, "rankings", RANKING_COLS, False, "rankings")
 
 
 def snapshot_as_of(spark, root):
+    """The matches table as it stood at the configured moment."""
     stored = _stored(spark, root, "matches")
     landed = flatten.flatten_matches(_pages(spark, root, "matches"))
     landed = landed.where(F.col("landed_at") <= selection.ts_literal(SNAPSHOT_AT))
@@ -385,6 +447,7 @@ def snapshot_as_of(spark, root):
 
 
 def match_change_feed(spark, root):
+    """Matches a merge would insert or change, with old and new scores."""
     from scoutbook.operators.history import change_feed
     stored = _stored(spark, root, "matches")
     landed = flatten.flatten_matches(_pages(spark, root, "matches"))
@@ -392,6 +455,7 @@ def match_change_feed(spark, root):
 
 
 def score_corrections(spark, root):
+    """Matches whose scored result changed between versions: first and final scores."""
     from scoutbook.operators.history import score_corrections as corrections
     return corrections(_stored(spark, root, "matches"), flatten.flatten_matches(_pages(spark, root, "matches")))
 
@@ -399,29 +463,35 @@ def score_corrections(spark, root):
 # ---- sync -------------------------------------------------------------------------------
 
 def event_sync_status(spark, root):
+    """Settled, upcoming or in-window status of each stored event at the configured clock."""
     return sync.event_sync_status(_stored(spark, root, "events"), AS_OF, GRACE_DAYS)
 
 
 def skip_matches(spark, root):
+    """Events whose matches need no reload."""
     return sync.skip_children(spark, tables.read_optional(spark, root, "stored_events"),
                               tables.read_optional(spark, root, "stored_matches"), AS_OF, GRACE_DAYS)
 
 
 def skip_rankings(spark, root):
+    """Events whose rankings need no reload."""
     return sync.skip_children(spark, tables.read_optional(spark, root, "stored_events"),
                               tables.read_optional(spark, root, "stored_rankings"), AS_OF, GRACE_DAYS)
 
 
 def sync_plan(spark, root):
+    """Listed events whose matches or rankings must be reloaded."""
     return sync.sync_plan(_listed_events(spark, root), skip_matches(spark, root), skip_rankings(spark, root))
 
 
 def dimension_sync_check(spark, root):
+    """Whether events and teams must be reloaded, by comparing listed and stored counts."""
     return sync.dimension_sync_check(spark, _listed_events(spark, root),
                                      tables.read_optional(spark, root, "stored_events"))
 
 
 def incremental_sync(spark, root):
+    """The whole sync: plan against stored state, then write new versions of the four tables."""
     base = new_run_folder(spark, "sync")
     out = {k: VersionedTable(spark, f"{base}/{k}", schemas.STORED[f"stored_{k}"]) for k in LISTINGS}
     stored = {k: tables.read_optional(spark, root, f"stored_{k}") for k in LISTINGS}
@@ -447,10 +517,12 @@ def _stream(spark, root, listing, maintainer=None, derived_schema=None):
 
 
 def streaming_refresh(spark, root):
+    """Stream of landed match pages upserted into the matches table; returns the final table."""
     return _stream(spark, root, "matches")
 
 
 def streaming_rankings_refresh(spark, root):
+    """Stream of landed ranking pages upserted into the rankings table."""
     return _stream(spark, root, "rankings")
 
 
@@ -461,8 +533,10 @@ DAILY_SCHEMA = schemas._struct(("day", schemas.T.DateType()), ("matches", schema
 
 
 def streaming_ratings(spark, root):
+    """Per-event ratings kept current as match pages stream in; touched events re-solved per batch."""
     return _stream(spark, root, "matches", refresh.RatingsMaintainer, RATINGS_SCHEMA)
 
 
 def streaming_daily_scores(spark, root):
+    """Daily played-match counts and scoring kept current from the match stream."""
     return _stream(spark, root, "matches", refresh.DailyScoresMaintainer, DAILY_SCHEMA)
