@@ -343,8 +343,8 @@ def season_leaderboard(spark, root):
 
 def event_overview(spark, root):
     """One row per event: size, play, mean score and its top team by OPR."""
-    return reports.event_overview(_stored(spark, root, "events"), _stored(spark, root, "matches"),
-                                  _leaderboard(spark, root))
+    labelled = reports.labelled_ratings(_ratings(spark, root), _stored(spark, root, "teams"))
+    return reports.event_overview(_stored(spark, root, "events"), _stored(spark, root, "matches"), labelled)
 
 
 def elimination_prediction(spark, root):

@@ -10,18 +10,25 @@ from scoutbook.operators.alliances import alliance_rows, participants, played
 from scoutbook.operators.sequence import sequence_number, top_k_per_group
 
 
-def rating_leaderboard(ratings: DataFrame, teams: DataFrame) -> DataFrame:
-    """Ratings of stored teams, labelled, placed within each event by OPR (best first).
+def labelled_ratings(ratings: DataFrame, teams: DataFrame) -> DataFrame:
+    """Ratings of stored teams with number and 'name - organisation' label.
 
     The phantom and unstored teams are dropped here, after solving, so they
     still take their share of alliance scores.
     """
     t = teams.select(F.col("id").alias("team_id"), "number",
                      team_label(F.col("team_name"), F.col("organization")).alias("team_name"))
-    j = ratings.join(t, "team_id")
-    w = Window.partitionBy("event_id").orderBy(F.desc("opr"), F.asc("team_id"))
-    return j.select("event_id", "team_id", "number", "team_name", "opr", "dpr", "ccwm",
-                    F.row_number().over(w).cast("bigint").alias("place"))
+    return ratings.join(t, "team_id").select("event_id", "team_id", "number", "team_name", "opr", "dpr", "ccwm")
+
+
+def rating_leaderboard(ratings: DataFrame, teams: DataFrame) -> DataFrame:
+    """Labelled ratings placed within each event by OPR (best first, ties by team id).
+
+    Places come from a range-partitioned sequence, so a very large event is
+    numbered by many tasks rather than sorted in one.
+    """
+    order = [F.desc("opr"), F.asc("team_id")]
+    return sequence_number(labelled_ratings(ratings, teams), ["event_id"], order, "place")
 
 
 def ratings_with_ranks(leaderboard: DataFrame, rankings: DataFrame) -> DataFrame:
@@ -107,10 +114,13 @@ def event_match_stats(matches: DataFrame) -> DataFrame:
     return per.join(teams, "event_id", "left")
 
 
-def event_overview(events: DataFrame, matches: DataFrame, leaderboard: DataFrame) -> DataFrame:
+def event_overview(events: DataFrame, matches: DataFrame, labelled: DataFrame) -> DataFrame:
+    """One row per stored event: label, size, play, mean score and its best stored team by OPR."""
     stats = event_match_stats(matches)
-    top = leaderboard.where(F.col("place") == 1).select(
-        "event_id", F.col("team_id").alias("top_team_id"), F.col("opr").alias("top_opr"))
+    # The leaderboard's first place: highest OPR, then smallest team id; a max_by combines map-side.
+    best = F.max_by(F.struct("team_id", "opr"), F.struct(F.col("opr"), -F.col("team_id")))
+    top = (labelled.groupBy("event_id").agg(best.alias("b"))
+           .select("event_id", F.col("b.team_id").alias("top_team_id"), F.col("b.opr").alias("top_opr")))
     e = events.select("id", event_label(F.col("start"), F.col("name")).alias("label"))
     j = (e.join(stats.withColumnRenamed("event_id", "id"), "id", "left")
          .join(top.withColumnRenamed("event_id", "id"), "id", "left"))

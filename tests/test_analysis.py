@@ -135,3 +135,18 @@ def test_upsets_are_mispredicted_wins(spark):
     per = ups.groupby("event_id").size()
     for ev, n in per.items():
         assert n <= pred.loc[ev, "predicted"] - pred.loc[ev, "correct"]
+
+
+def test_event_overview_top_team_is_first_place(spark):
+    root = data_dir("sf0.001")
+    lb = jobs.rating_leaderboard(spark, root).toPandas()
+    first = lb[lb.place == 1].set_index("event_id")
+    ov = jobs.event_overview(spark, root).toPandas().set_index("id")
+    for ev, row in ov.iterrows():
+        if ev in first.index:
+            assert row.top_team_id == first.loc[ev, "team_id"] and abs(row.top_opr - first.loc[ev, "opr"]) < 1e-12
+        else:
+            assert pd.isna(row.top_team_id)
+    ties = lb.groupby("event_id").apply(lambda g: list(g.sort_values("place").team_id) ==
+                                        list(g.sort_values(["opr", "team_id"], ascending=[False, True]).team_id))
+    assert ties.all()
