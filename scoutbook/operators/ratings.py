@@ -98,21 +98,31 @@ BLOCK_OUT = T.StructType([
 ])
 
 
+def _solver_input(terms: DataFrame, keys: list[str]) -> DataFrame:
+    """Term columns for the Python solver: team ids as non-null longs plus validity flags,
+    so ids reach numpy as exact 64-bit integers rather than as floats with NaN."""
+    return terms.select(
+        *keys, F.coalesce("r0", F.lit(0)).alias("r0"), F.col("r0").isNotNull().alias("ok0"),
+        F.coalesce("r1", F.lit(0)).alias("r1"), F.col("r1").isNotNull().alias("ok1"),
+        "has_ph", "n", "s_own", "s_margin")
+
+
 def _arrays(pdf: pd.DataFrame):
-    r0 = pdf["r0"].to_numpy(dtype="float64", na_value=np.nan)
-    r1 = pdf["r1"].to_numpy(dtype="float64", na_value=np.nan)
+    r0 = pdf["r0"].to_numpy(dtype="int64")
+    ok0 = pdf["ok0"].to_numpy(dtype=bool)
+    r1 = pdf["r1"].to_numpy(dtype="int64")
+    ok1 = pdf["ok1"].to_numpy(dtype=bool)
     n = pdf["n"].to_numpy(dtype="float64")
     ph = pdf["has_ph"].to_numpy(dtype=bool)
     rhs = np.column_stack([pdf["s_own"].to_numpy(dtype="float64"), pdf["s_margin"].to_numpy(dtype="float64")])
-    return r0, r1, n, ph, rhs
+    return r0, ok0, r1, ok1, n, ph, rhs
 
 
-def _solve_arrays(r0, r1, n, ph, rhs):
+def _solve_arrays(r0, ok0, r1, ok1, n, ph, rhs):
     """Dense or sparse minimum-norm solve of one block's normal equations.
 
     Returns (team ids, X with columns u_own, u_margin, v, B with columns g_own, g_margin, h).
     """
-    ok0, ok1 = ~np.isnan(r0), ~np.isnan(r1)
     ids = np.unique(np.concatenate([r0[ok0], r1[ok1]]))
     size = ids.size
     if size == 0:
@@ -197,15 +207,15 @@ def _phantom_shift(mm, bm, hv, gv, uv, vv):
     return uv / (1.0 + vv)
 
 
-def _solve_group(r0, r1, n, ph, rhs):
+def _solve_group(r0, ok0, r1, ok1, n, ph, rhs):
     """A whole rating group: block solve, then the phantom from the group's own sums.
 
     Returns (team ids, opr, ccwm, has_phantom); when has_phantom the last entry is the phantom.
     """
-    ph_rows = ph | np.isnan(r0)
+    ph_rows = ph | ~ok0
     mm = float(n[ph_rows].sum())
-    real = ~np.isnan(r0)
-    ids, X, B = _solve_arrays(r0[real], r1[real], n[real], ph[real], rhs[real])
+    real = ok0
+    ids, X, B = _solve_arrays(r0[real], ok0[real], r1[real], ok1[real], n[real], ph[real], rhs[real])
     v, h = X[:, 2], B[:, 2]
     cols = []
     for k in (0, 1):
@@ -218,7 +228,7 @@ def _solve_group(r0, r1, n, ph, rhs):
 
 def _solve_sorted(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     """Solve every group of a frame sorted by its group keys."""
-    r0, r1, n, ph, rhs = _arrays(pdf)
+    r0, ok0, r1, ok1, n, ph, rhs = _arrays(pdf)
     kv = [pdf[k].to_numpy() for k in keys]
     change = np.zeros(len(pdf), dtype=bool)
     change[0] = True
@@ -229,7 +239,7 @@ def _solve_sorted(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     parts = {k: [] for k in keys}
     team, missing, opr, ccwm = [], [], [], []
     for a, b in zip(starts, ends):
-        ids, o, c, phantom = _solve_group(r0[a:b], r1[a:b], n[a:b], ph[a:b], rhs[a:b])
+        ids, o, c, phantom = _solve_group(r0[a:b], ok0[a:b], r1[a:b], ok1[a:b], n[a:b], ph[a:b], rhs[a:b])
         team.append(np.append(ids, 0) if phantom else ids)
         missing.append(np.arange(len(o)) == len(ids))  # the phantom row has no team id
         opr.append(o)
@@ -253,7 +263,6 @@ def _group_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
     together, and a group cut by a batch boundary is carried into the next batch.
     """
     schema = T.StructType([terms.schema[k] for k in keys] + GROUP_OUT.fields)
-    cols = [*keys, "r0", "r1", "has_ph", "n", "s_own", "s_margin"]
 
     def fn(batches):
         carry = None
@@ -273,7 +282,7 @@ def _group_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
         if carry is not None and len(carry):
             yield _solve_sorted(carry, keys)[[f.name for f in schema.fields]]
 
-    ordered = _spread(terms.select(*cols), keys).sortWithinPartitions(*keys)
+    ordered = _spread(_solver_input(terms, keys), keys).sortWithinPartitions(*keys)
     return ordered.mapInPandas(fn, schema)
 
 
@@ -298,8 +307,7 @@ def _block_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
             out[name] = val
         return out[[f.name for f in schema.fields]]
 
-    return (_spread(terms.select(*keys, "r0", "r1", "has_ph", "n", "s_own", "s_margin"), keys)
-            .groupBy(*keys).applyInPandas(fn, schema))
+    return _spread(_solver_input(terms, keys), keys).groupBy(*keys).applyInPandas(fn, schema)
 
 
 def _block_solutions_cg(terms: DataFrame, group_cols: list[str], tol: float,

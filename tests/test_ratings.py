@@ -161,3 +161,12 @@ def test_groups_cut_by_arrow_batches_are_carried_whole(spark):
     j = base.merge(small, on=key, how="outer", suffixes=("", "_s"), indicator=True)
     assert (j._merge == "both").all() and len(j) == len(base)
     assert np.allclose(j.opr, j.opr_s, atol=1e-9) and np.allclose(j.ccwm, j.ccwm_s, atol=1e-9)
+
+
+def test_team_ids_beyond_double_precision_stay_exact(spark):
+    big = 2 ** 60
+    rows = [match_row(m, [big + t for t in HAND[m][0]], [big + t for t in HAND[m][1]], HAND[m][2], HAND[m][3])
+            for m in (1, 2, 3)]
+    got = {r.team_id: r.opr for r in solve_ratings(matches_df(spark, rows)).collect()}
+    assert set(got) == {big + 1, big + 2, big + 3, big + 4}
+    assert np.allclose([got[big + t] for t in (1, 2, 3, 4)], [10, 20, 30, 40])
