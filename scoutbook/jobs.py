@@ -18,7 +18,7 @@ from scoutbook.operators import alliances, analysis, flatten, quality, reports,
 from scoutbook.operators.ratings import solve_ratings
 from scoutbook.plans import selection, sync
 from scoutbook.sources import tables
-from scoutbook.sources.store import UpsertLog, VersionedTable, new_run_folder
+from scoutbook.sources.store import GroupReplaceLog, UpsertLog, VersionedTable, new_run_folder
 from scoutbook.streaming import refresh
 
 # Default parameters of the sync and selection jobs.
@@ -502,18 +502,18 @@ def incremental_sync(spark, root):
 
 # ---- streaming --------------------------------------------------------------------------
 
-def _stream(spark, root, listing, maintainer=None, derived_schema=None):
+def _stream(spark, root, listing, maintainer=None, derived_schema=None, group_col=None):
     base = new_run_folder(spark, f"stream-{listing}")
     schema, by_updated = refresh.LISTING_COLS[listing]
     log = UpsertLog(spark, f"{base}/table", schema, by_updated)
     initial = _stored(spark, root, listing)
     hook = None
     if maintainer is not None:
-        hook = maintainer(spark, VersionedTable(spark, f"{base}/derived", derived_schema))
+        hook = maintainer(spark, GroupReplaceLog(spark, f"{base}/derived", derived_schema, group_col))
         hook.initialise(initial)
     refresh.run_upsert_stream(spark, tables.table_path(root, schemas.PAGE_TABLES[listing]), listing, initial,
                               log, f"{base}/checkpoint", after_batch=hook)
-    return log.current() if hook is None else hook.table.read()
+    return log.current() if hook is None else hook.log.current()
 
 
 def streaming_refresh(spark, root):
@@ -534,9 +534,9 @@ DAILY_SCHEMA = schemas._struct(("day", schemas.T.DateType()), ("matches", schema
 
 def streaming_ratings(spark, root):
     """Per-event ratings kept current as match pages stream in; touched events re-solved per batch."""
-    return _stream(spark, root, "matches", refresh.RatingsMaintainer, RATINGS_SCHEMA)
+    return _stream(spark, root, "matches", refresh.RatingsMaintainer, RATINGS_SCHEMA, "event_id")
 
 
 def streaming_daily_scores(spark, root):
     """Daily played-match counts and scoring kept current from the match stream."""
-    return _stream(spark, root, "matches", refresh.DailyScoresMaintainer, DAILY_SCHEMA)
+    return _stream(spark, root, "matches", refresh.DailyScoresMaintainer, DAILY_SCHEMA, "day")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoutbook.operators.versions import pick_current, tag_landed, tag_stored
@@ -155,3 +156,64 @@ class UpsertLog:
         """Fold base and deltas up to batch n into a new base (kept if it already exists)."""
         if not self.base.has_version(self._name(n)):
             self.base.write(self.current(n, keep_provenance=True), self._name(n))
+
+
+class GroupReplaceLog:
+    """A derived table whose rows are replaced one whole group at a time.
+
+    Tables such as per-event ratings change by recomputing the groups a batch touched.
+    Each batch writes a delta with the new rows of those groups plus one marker row per
+    touched group (so a group left with no rows is emptied); a reader keeps, for every
+    group, the rows of the latest delta or base that wrote it.  A batch therefore writes
+    only what it recomputed.  ``compact`` folds the deltas into a new base.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, group_col: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.group = group_col
+        full = T.StructType(list(schema.fields) + [T.StructField("_n", T.IntegerType()),
+                                                   T.StructField("_mark", T.BooleanType())])
+        self.base = VersionedTable(spark, f"{self.path}/base", full)
+        self.deltas = VersionedTable(spark, f"{self.path}/delta", full)
+        self.cols = [f.name for f in schema.fields]
+
+    @staticmethod
+    def _name(n: int) -> str:
+        return f"v{n:06d}"
+
+    def _tagged(self, rows: DataFrame, n: int) -> DataFrame:
+        return rows.select(*self.cols).withColumn("_n", F.lit(n)).withColumn("_mark", F.lit(False))
+
+    def initialise(self, rows: DataFrame) -> None:
+        if self.base.current_version() is None:
+            self.base.write(self._tagged(rows, 0), self._name(0))
+
+    def has_batch(self, n: int) -> bool:
+        return self.deltas.has_version(self._name(n))
+
+    def replace(self, n: int, touched: DataFrame, rows: DataFrame) -> None:
+        """Batch n's new rows for the groups in `touched` (one column named like the group)."""
+        if self.has_batch(n):
+            return
+        marks = touched.select(*[F.col(c) if c == self.group else F.lit(None).cast(self.schema[c].dataType).alias(c)
+                                 for c in self.cols]).withColumn("_n", F.lit(n)).withColumn("_mark", F.lit(True))
+        self.deltas.write(self._tagged(rows, n).unionByName(marks), self._name(n))
+
+    def current(self, upto: int | None = None) -> DataFrame:
+        bases = [b for b in self.base.complete_versions() if upto is None or int(b[1:7]) <= upto]
+        start = int(bases[-1][1:7])
+        parts = self.base.read(bases[-1])
+        for d in self.deltas.complete_versions():
+            k = int(d[1:7])
+            if k > start and (upto is None or k <= upto):
+                parts = parts.unionByName(self.deltas.read(d))
+        latest = parts.groupBy(self.group).agg(F.max("_n").alias("_latest"))
+        latest = latest.withColumnRenamed(self.group, "_g")
+        kept = parts.join(latest, parts[self.group].eqNullSafe(latest["_g"]) & (parts["_n"] == latest["_latest"]))
+        return kept.where(~F.col("_mark")).select(*self.cols)
+
+    def compact(self, n: int) -> None:
+        if not self.base.has_version(self._name(n)):
+            self.base.write(self._tagged(self.current(n), n), self._name(n))

@@ -7,7 +7,7 @@ from scoutbook import jobs, schemas
 from scoutbook.operators import flatten, versions
 from scoutbook.operators.ratings import solve_ratings
 from scoutbook.sources import tables
-from scoutbook.sources.store import UpsertLog
+from scoutbook.sources.store import GroupReplaceLog, UpsertLog
 from scoutbook.streaming import refresh
 from tests.compare import data_dir
 
@@ -72,3 +72,33 @@ def test_streaming_ratings_equal_batch_ratings(spark):
     j = want.merge(got, on=["event_id", "team_id"], how="outer", suffixes=("", "_s"), indicator=True)
     assert (j._merge == "both").all()
     assert ((j.opr - j.opr_s).abs() < 1e-6).all() and ((j.ccwm - j.ccwm_s).abs() < 1e-6).all()
+
+
+def test_derived_tables_over_many_batches_equal_batch_results(spark, scratch):
+    root = data_dir("sf0.001")
+    stored = tables.read_table(spark, root, "stored_matches")
+    pages = tables.read_pages(spark, root, "matches")
+    landing = f"{scratch}/landing"
+    source = f"{landing}/part-*/*.parquet"
+    _land(pages, landing, 4, [1, 2, 3, 4])
+    log = UpsertLog(spark, f"{scratch}/table", schemas.STORED_MATCHES, by_updated=True)
+    ratings = refresh.RatingsMaintainer(
+        spark, GroupReplaceLog(spark, f"{scratch}/ratings", jobs.RATINGS_SCHEMA, "event_id"), compact_every=3)
+    daily = refresh.DailyScoresMaintainer(
+        spark, GroupReplaceLog(spark, f"{scratch}/daily", jobs.DAILY_SCHEMA, "day"), compact_every=3)
+    ratings.initialise(stored)
+    daily.initialise(stored)
+
+    def both(*args):
+        ratings(*args)
+        daily(*args)
+    refresh.run_upsert_stream(spark, source, "matches", stored, log, f"{scratch}/cp", max_files_per_trigger=1,
+                              after_batch=both, compact_every=3)
+    merged = versions.merge_by_id(stored, flatten.flatten_matches(pages), COLS, by_updated=True)
+    want = solve_ratings(merged).toPandas()
+    got = ratings.log.current().toPandas()
+    j = want.merge(got, on=["event_id", "team_id"], how="outer", suffixes=("", "_s"), indicator=True)
+    assert (j._merge == "both").all() and len(got) == len(want)
+    assert ((j.opr - j.opr_s).abs() < 1e-6).all()
+    assert _sorted(daily.log.current()) == _sorted(refresh.daily_scores(merged))
+    assert ratings.log.base.complete_versions() == ["v000000", "v000003"]
