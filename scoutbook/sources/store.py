@@ -39,6 +39,16 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/scoutbook/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def semi_join_null_safe(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Rows whose columns named like those of `values` match one of its rows; null matches null."""
+    v = values.select(*[F.col(c).alias(f"_v_{c}") for c in values.columns]).distinct()
+    cond = None
+    for c in values.columns:
+        e = rows[c].eqNullSafe(v[f"_v_{c}"])
+        cond = e if cond is None else cond & e
+    return rows.join(v, cond, "left_semi")
+
+
 class VersionedTable:
     """A folder of immutable, numbered versions of one table."""
 
@@ -137,7 +147,8 @@ class UpsertLog:
                                self.cols, self.by_updated, keep_provenance=True)
         self.deltas.write(winners, self._name(n))
 
-    def _parts(self, upto: int | None) -> DataFrame:
+    def rows_upto(self, upto: int | None = None) -> DataFrame:
+        """Every stored version (base and deltas) up to batch `upto`, before picking winners."""
         bases = [b for b in self.base.complete_versions() if upto is None or int(b[1:7]) <= upto]
         base = bases[-1]
         start = int(base[1:7])
@@ -150,7 +161,17 @@ class UpsertLog:
 
     def current(self, upto: int | None = None, keep_provenance: bool = False) -> DataFrame:
         """The table as of batch `upto` (default: every applied batch)."""
-        return pick_current(self._parts(upto), self.cols, self.by_updated, keep_provenance)
+        return pick_current(self.rows_upto(upto), self.cols, self.by_updated, keep_provenance)
+
+    def current_for(self, ids: DataFrame, upto: int | None = None) -> DataFrame:
+        """Current rows of the given ids only: versions are filtered before the shuffle by id."""
+        parts = self.rows_upto(upto).join(ids.select("id").distinct(), "id", "left_semi")
+        return pick_current(parts, self.cols, self.by_updated)
+
+    def ids_with(self, values: DataFrame, upto: int | None = None) -> DataFrame:
+        """Ids having any version, up to batch `upto`, whose columns match a row of `values`
+        (a semi-join on the columns of `values`)."""
+        return semi_join_null_safe(self.rows_upto(upto), values).select("id").distinct()
 
     def compact(self, n: int) -> None:
         """Fold base and deltas up to batch n into a new base (kept if it already exists)."""

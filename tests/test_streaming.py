@@ -1,5 +1,6 @@
 """Streams over landed page files: any batch split, restarts and replays give the batch result."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -62,8 +63,9 @@ def test_replayed_batch_is_a_no_op(spark, scratch):
     assert _sorted(log.current()) == _sorted(versions.merge_by_id(stored, landed, cols, False))
 
 
-def test_streaming_ratings_equal_batch_ratings(spark):
-    root = data_dir("sf0.001")
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_streaming_ratings_equal_batch_ratings(spark, sf):
+    root = data_dir(sf)
     got = jobs.streaming_ratings(spark, root).toPandas()
     stored = tables.read_table(spark, root, "stored_matches")
     merged = versions.merge_by_id(stored, flatten.flatten_matches(tables.read_pages(spark, root, "matches")),
