@@ -147,6 +147,6 @@ def test_event_overview_top_team_is_first_place(spark):
             assert row.top_team_id == first.loc[ev, "team_id"] and abs(row.top_opr - first.loc[ev, "opr"]) < 1e-12
         else:
             assert pd.isna(row.top_team_id)
-    ties = lb.groupby("event_id").apply(lambda g: list(g.sort_values("place").team_id) ==
-                                        list(g.sort_values(["opr", "team_id"], ascending=[False, True]).team_id))
-    assert ties.all()
+    for _, g in lb.groupby("event_id"):
+        assert list(g.sort_values("place").team_id) == \
+            list(g.sort_values(["opr", "team_id"], ascending=[False, True]).team_id)
