@@ -44,3 +44,28 @@ def test_dimension_check_counts_only(spark):
     assert (r.listed, r.stored, r.missing, r.sync) == (2, 2, 1, False)
     r = sync.dimension_sync_check(spark, listed.limit(0), None).first()
     assert (r.listed, r.stored, r.sync) == (0, None, True)
+
+
+def test_incremental_sync_rerun_changes_nothing(spark, scratch):
+    from scoutbook import jobs
+    from scoutbook.sources import tables
+    from scoutbook.sources.store import VersionedTable
+    from tests.compare import data_dir
+    root = data_dir("sf0.001")
+    listings = ["events", "teams", "matches", "rankings"]
+    pages = {k: tables.read_pages(spark, root, k) for k in listings}
+
+    def run(stored, folder):
+        out = {k: VersionedTable(spark, f"{folder}/{k}", schemas.STORED[f"stored_{k}"]) for k in listings}
+        counts = sync.incremental_sync(spark, pages, stored, out, jobs.AS_OF, jobs.REGION, jobs.SINCE)
+        counts = {r.table_name: (r.rows, r.inserted, r.replaced) for r in counts.collect()}
+        return counts, {k: (out[k].read() if out[k].current_version() else stored[k]) for k in listings}
+
+    first, state = run({k: tables.read_optional(spark, root, f"stored_{k}") for k in listings}, f"{scratch}/a")
+    assert set(first) == set(listings)
+    second, state2 = run(state, f"{scratch}/b")
+    for k in ("matches", "rankings"):
+        assert second[k][1] == 0  # nothing new to insert
+        a = sorted(map(tuple, state[k].collect()), key=str)
+        b = sorted(map(tuple, state2[k].collect()), key=str)
+        assert a == b
