@@ -192,7 +192,7 @@ def region_season_summary(teams: DataFrame, matches: DataFrame, rankings: DataFr
 def team_rating_history(ratings: DataFrame, events: DataFrame) -> DataFrame:
     e = events.select(F.col("id").alias("event_id"), "start")
     r = ratings.where(F.col("team_id").isNotNull()).join(e, "event_id", "left")
-    w = Window.partitionBy("team_id").orderBy(F.col("start").asc_nulls_last(), F.col("event_id"))
+    w = Window.partitionBy("team_id").orderBy(F.col("start").asc_nulls_last(), F.col("event_id").asc_nulls_last())
     prev = F.lag("opr").over(w)
     return r.select("team_id", "event_id", "start", "opr", "ccwm", "dpr", prev.alias("prev_opr")) \
         .withColumn("opr_change", F.col("opr") - F.col("prev_opr"))

@@ -150,3 +150,23 @@ def test_event_overview_top_team_is_first_place(spark):
     for _, g in lb.groupby("event_id"):
         assert list(g.sort_values("place").team_id) == \
             list(g.sort_values(["opr", "team_id"], ascending=[False, True]).team_id)
+
+
+def test_team_rating_history_brute_force(spark):
+    root = data_dir("odd")
+    r = solve_ratings(tables.read_table(spark, root, "stored_matches")).toPandas()
+    ev = tables.read_table(spark, root, "stored_events").toPandas()[["id", "start"]]
+    got = jobs.team_rating_history(spark, root).toPandas()
+    r = r[r.team_id.notna()].merge(ev, left_on="event_id", right_on="id", how="left")
+    want = {}
+    for t, g in r.groupby("team_id"):
+        # start ascending, then event id, nulls last in both
+        g = g.assign(_ns=g.start.isna(), _ne=g.event_id.isna()).sort_values(["_ns", "start", "_ne", "event_id"])
+        prev = None
+        for row in g.itertuples():
+            want[(int(t), _k(row.event_id))] = prev
+            prev = row.opr
+    assert len(got) == len(want)
+    for row in got.itertuples():
+        p = want[(int(row.team_id), _k(row.event_id))]
+        assert (p is None and pd.isna(row.prev_opr)) or abs(row.prev_opr - p) < 1e-9
