@@ -168,6 +168,18 @@ class UpsertLog:
         parts = self.rows_upto(upto).join(ids.select("id").distinct(), "id", "left_semi")
         return pick_current(parts, self.cols, self.by_updated)
 
+    def before_and_after(self, ids: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+        """Current rows of the given ids before and after batch n, from one pass over the log.
+
+        The rows after batch n are the rows before it merged with batch n's own delta.
+        """
+        ids = ids.select("id").distinct()
+        before = pick_current(self.rows_upto(n - 1).join(ids, "id", "left_semi"), self.cols,
+                              self.by_updated, keep_provenance=True).checkpoint()
+        delta = self.deltas.read(self._name(n)).join(ids, "id", "left_semi")
+        after = pick_current(before.unionByName(delta), self.cols, self.by_updated)
+        return before.select(*self.cols), after
+
     def ids_with(self, values: DataFrame, upto: int | None = None) -> DataFrame:
         """Ids having any version, up to batch `upto`, whose columns match a row of `values`
         (a semi-join on the columns of `values`)."""
