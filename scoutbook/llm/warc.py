@@ -58,8 +58,9 @@ def parse_record(raw: bytes) -> dict:
 
 def build_dictionary(pages: DataFrame) -> bytes:
     """Dictionary from the records of at most SAMPLE_RECORDS pages, chosen by a hash of their id."""
-    chosen = (pages.select("page_id", "url", F.substring("html", 1, SAMPLE_BYTES).alias("html"))
-              .orderBy(F.xxhash64("page_id")).limit(SAMPLE_RECORDS).collect())
+    share = SAMPLE_RECORDS / max(1, pages.count())
+    chosen = (pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+              .select("page_id", "url", F.substring("html", 1, SAMPLE_BYTES).alias("html")).limit(SAMPLE_RECORDS).collect())
     records = [record(r["page_id"], r["url"], (r["html"] or "").encode(), None) for r in chosen]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
