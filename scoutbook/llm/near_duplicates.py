@@ -29,8 +29,10 @@ from scoutbook.operators.graph import connected_components
 WIDTH, PERCENT = 5, 75
 #: Counters of the frequency sketch.
 COUNTERS = 1 << 20
-#: Most matches a document may demand, and the cost of verifying a pair against reading a posting.
-MOST_MATCHES, VERIFY_COST = 8, 16.0
+#: Every document demands a match for so many of its shingles at least; it may demand up to MOST_MATCHES.
+SHINGLES_A_MATCH, MOST_MATCHES = 16, 32
+#: Cost of verifying a pair against reading a posting.
+VERIFY_COST = 4.0
 #: Documents of a group compared at once are at most about twice this number.
 BLOCK = 192
 #: Shingle columns multiplied at once.
@@ -95,11 +97,11 @@ def choose_prefix(order: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """
     n = len(order)
     need = int(required(n, percent))
-    most = min(MOST_MATCHES, need)
-    postings = np.cumsum(np.exp2((order[:n - need + most] >> np.uint64(58)).astype(np.float64)))
-    m = np.arange(1, most + 1)
+    least = -(-n // SHINGLES_A_MATCH)
+    m = np.arange(least, max(least, min(MOST_MATCHES, need)) + 1)
+    postings = np.cumsum(np.exp2((order[:n - need + m[-1]] >> np.uint64(58)).astype(np.float64)))
     read = postings[n - need + m - 1]
-    best = int(np.argmin(read + VERIFY_COST * read / m)) + 1
+    best = int(m[np.argmin(read + VERIFY_COST * read / m)])
     return order[:n - need + best], best
 
 
@@ -145,8 +147,13 @@ def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int
     # Every shared prefix shingle names the smallest document that has it; its holders meet there.
     centres = (postings.groupBy("shingle").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
                .where("centre < last").select("shingle", "centre"))
-    members = materialise(postings.join(centres.hint("shuffle_hash"), "shingle").select("centre", "doc_id").distinct(),
-                          "shingle-groups")
+    meetings = materialise(postings.join(centres.hint("shuffle_hash"), "shingle").groupBy("centre", "doc_id")
+                           .agg(F.count("*").alias("matches")), "shingle-groups")
+    # A similar document has at least `percent` of this one's size, and so demands its share of the matches.
+    least = F.ceil(F.col("n_shingles") * percent / (100 * SHINGLES_A_MATCH))
+    able = (meetings.groupBy("doc_id").agg(F.sum("matches").alias("matches"))
+            .join(sets.select("doc_id", "n_shingles"), "doc_id").where(F.col("matches") >= least).select("doc_id").distinct())
+    members = meetings.join(able, "doc_id", "left_semi").select("centre", "doc_id")
     links = group_links(documents, members, frequencies, width, percent)
     labels = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")), links)
     named = (classes.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
@@ -162,12 +169,14 @@ def group_links(documents: DataFrame, members: DataFrame, frequencies: np.ndarra
     A group above BLOCK documents is dealt into blocks by a hash of the id, and every two blocks
     meet in a task of their own.
     """
-    sizes = members.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = materialise(members, "shingle-members")
+    sizes = (members.groupBy("centre").agg(F.count("*").alias("n")).where("n > 1")
+             .select("centre", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     dealt = (members.join(sizes.hint("shuffle_hash"), "centre")
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .select("doc_id", "centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    wanted = members.select("doc_id").distinct()
+    wanted = members.join(sizes, "centre", "left_semi").select("doc_id").distinct()
     texts = (maybe_in(documents.where("doc_id is not null"), "doc_id", wanted)
              .join(wanted.hint("shuffle_hash"), "doc_id", "left_semi"))
     placed = texts.join(dealt.hint("shuffle_hash"), "doc_id")
