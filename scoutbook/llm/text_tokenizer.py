@@ -17,7 +17,7 @@ from array import array
 import numpy as np
 
 #: Words a worker keeps before it starts afresh.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 1_000_000
 #: Texts, or words of one text, handed to the library at once.
 BATCH, WORDS_AT_ONCE = 64, 20_000
 
