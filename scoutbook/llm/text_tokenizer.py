@@ -14,15 +14,17 @@ import os
 import re
 from array import array
 
-import numpy as np
-
 #: Words a worker keeps before it starts afresh.
 MEMO_WORDS = 1_000_000
-#: Texts, or words of one text, handed to the library at once.
-BATCH, WORDS_AT_ONCE = 64, 20_000
+#: Texts handed to the library at once.
+BATCH = 64
 
-#: Most words: Latin letters, then punctuation.  Both vocabularies cut such a word in just these two.
-PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Words of ASCII and Latin letters are cut into pre-tokens here; all others by the library.
+SIMPLE = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
+LETTERS, SIGNS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[!-/:-@\[-`{-~]+"
+#: Pre-tokens of vocabularies that keep white space, and of those that drop it.
+KEEPING = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?{LETTERS}| ?[0-9]+| ?{SIGNS}|\s+(?!\S)|\s+")
+DROPPING = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|{LETTERS}|[0-9]|{SIGNS}")
 
 
 def _byte_letters() -> dict[int, int]:
@@ -33,6 +35,7 @@ def _byte_letters() -> dict[int, int]:
 
 
 BYTE_LETTERS = _byte_letters()
+SPACE = chr(BYTE_LETTERS[0x20])
 
 _loaded: dict[str, TextTokenizer] = {}
 
@@ -50,6 +53,38 @@ def worker_tokenizer(spec: str, version: str) -> TextTokenizer:
     return _loaded[version]
 
 
+class WordIds(dict):
+    """Token ids of words as bytes, found when first asked for.
+
+    None stands for a word that does not encode alone as it does in its text.
+    """
+
+    def __init__(self, library, keeps_space: bool):
+        super().__init__()
+        self.library, self.keeps_space = library, keeps_space
+        self.pre_tokens = (KEEPING if keeps_space else DROPPING).findall
+
+    def __missing__(self, word: str) -> bytes | None:
+        ids = self[word] = self._find(word)
+        return ids
+
+    def _find(self, word: str) -> bytes | None:
+        if self.keeps_space and word[:1] == " " and word[1:2].isspace():
+            return None
+        if not SIMPLE.fullmatch(word):
+            return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+        if not self.keeps_space:
+            word = word.lower()
+        parts = self.pre_tokens(word)
+        if parts != [word]:
+            return b"".join([self[p] for p in parts])
+        if not word.isascii() or word.isspace():
+            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        elif word[0] == " ":
+            word = SPACE + word[1:]
+        return array("I", [t.id for t in self.library.model.tokenize(word)]).tobytes()
+
+
 class TextTokenizer:
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -63,8 +98,7 @@ class TextTokenizer:
         drops_space = '"behavior": "Removed"' in text and '"invert": true' in text and "[^\\\\s" in text
         self.added = [t["content"] for t in definition.get("added_tokens", [])]
         self.by_word = bool(self.added) and (self.keeps_space or drops_space)
-        self.separator = self.library.token_to_id(self.added[0]) if self.added else None
-        self.memo: dict[str, bytes | None] = {}
+        self.memo = WordIds(self.library, self.keeps_space)
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
         out = []
@@ -73,48 +107,6 @@ class TextTokenizer:
                     for e in self.library.encode_batch_fast(texts[i:i + BATCH], add_special_tokens=False)]
         return out
 
-    def _part_ids(self, part: str) -> bytes:
-        """Ids of letters or of punctuation that form one pre-token."""
-        ids = self.memo.get(part)
-        if ids is None:
-            if not self.keeps_space:
-                part = part.lower()
-            letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = self.memo[part] = array("I", [t.id for t in self.library.model.tokenize(letters)]).tobytes()
-        return ids
-
-    def _word_ids(self, words: list[str]) -> dict[str, bytes | None]:
-        """Ids of each word, by way of its one or two pre-tokens where it is plain."""
-        found: dict[str, bytes | None] = {}
-        odd = []
-        for w in words:
-            m = PLAIN.fullmatch(w)
-            if m is None:
-                odd.append(w)
-            elif m[2]:
-                found[w] = self._part_ids(m[1]) + self._part_ids(m[2])
-            else:
-                found[w] = self._part_ids(w)
-        found.update(zip(odd, self._odd_word_ids(odd)))
-        return found
-
-    def _odd_word_ids(self, words: list[str]) -> list[bytes | None]:
-        """Ids of each word; None for a word that does not encode alone as it does in its text.
-
-        Many words go to the library as one text, parted by an added token, which no word holds.
-        """
-        out: list[bytes | None] = []
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            part = words[i:i + WORDS_AT_ONCE]
-            [found] = self.library.encode_batch_fast([self.added[0].join(part)], add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            cuts = np.flatnonzero(ids == self.separator) * 4
-            raw = ids.tobytes()
-            out += [raw[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)])]
-        if self.keeps_space:
-            out = [None if w[:1] == " " and w[1:2].isspace() else ids for w, ids in zip(words, out)]
-        return out
-
     def _whole(self, text: str) -> bool:
         """Whether the text must reach the library uncut."""
         return (not self.by_word or "  " in text or text.endswith(" ") or "\0" in text
@@ -122,24 +114,18 @@ class TextTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        memo = self.memo
-        if len(memo) > MEMO_WORDS:
-            memo.clear()
+        if len(self.memo) > MEMO_WORDS:
+            self.memo.clear()
+        ids_of = self.memo.__getitem__
         out: list[bytes] = [b""] * len(texts)
         whole = []
-        cut: list[tuple[int, list[str]]] = []
-        new: set[str] = set()
         for i, t in enumerate(texts):
-            if t and self._whole(t):
+            if not t:
+                continue
+            if self._whole(t):
                 whole.append(i)
-            elif t:
-                words = t.replace(" ", "\0 ").split("\0") if self.keeps_space else t.split(" ")
-                cut.append((i, words))
-                new.update(words)
-        fresh = list(new.difference(memo))
-        memo.update(self._word_ids(fresh))
-        for i, words in cut:
-            ids = list(map(memo.__getitem__, words))
+                continue
+            ids = list(map(ids_of, t.replace(" ", "\0 ").split("\0") if self.keeps_space else t.split(" ")))
             if None in ids:
                 whole.append(i)
             else:
