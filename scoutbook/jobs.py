@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutbook import schemas
-from scoutbook.operators import alliances, analysis, flatten, quality, reports, versions
+from scoutbook.functions.columns import event_label
+from scoutbook.operators import alliances, analysis, flatten, quality, reports, season, versions
 from scoutbook.operators.ratings import solve_ratings
 from scoutbook.plans import selection, sync
 from scoutbook.sources import tables
@@ -374,6 +375,34 @@ def team_play_components(spark, root):
     return analysis.team_play_components(_stored(spark, root, "matches"))
 
 
+def match_forecast(spark, root):
+    """Expected scores of every match still to be played, from ratings over played matches."""
+    m = _stored(spark, root, "matches")
+    return season.match_forecast(m, solve_ratings(m.where(alliances.played(m))))
+
+
+def rating_stability(spark, root):
+    """How far each team's OPR moves when the event's last qualification day is left out."""
+    m = season.qualification_days(_stored(spark, root, "matches"), _stored(spark, root, "events"))
+    return season.rating_stability(solve_ratings(m), solve_ratings(m.where(F.col("day") < F.col("last_day"))))
+
+
+def schedule_strength(spark, root):
+    """Mean OPR of each team's partners and opponents in qualification."""
+    return season.schedule_strength(_stored(spark, root, "matches"), _ratings(spark, root))
+
+
+def team_overview(spark, root):
+    """Every stored team's season in one row: events, record, scoring, best rank and best OPR."""
+    return season.team_overview(_stored(spark, root, "teams"), _stored(spark, root, "matches"),
+                                _stored(spark, root, "rankings"), _ratings(spark, root))
+
+
+def team_rating_trend(spark, root):
+    """Points a day by which each team's event OPR rises or falls over the season."""
+    return season.team_rating_trend(_ratings(spark, root), _stored(spark, root, "events"))
+
+
 # ---- quality ----------------------------------------------------------------------------
 
 def page_validation(spark, root):
@@ -460,6 +489,35 @@ def score_corrections(spark, root):
     return corrections(_stored(spark, root, "matches"), flatten.flatten_matches(_pages(spark, root, "matches")))
 
 
+def stored_drift(spark, root):
+    """Stored rows that differ from their current landed version, counted per table and column."""
+    from scoutbook.operators.history import column_drift
+    out = None
+    for listing in LISTINGS:
+        cols = schemas.columns(schemas.STORED[f"stored_{listing}"])
+        drift = column_drift(_stored(spark, root, listing), flatten.FLATTENERS[listing](_pages(spark, root, listing)),
+                             cols, by_updated=listing == "matches")
+        drift = drift.select(F.lit(f"stored_{listing}").alias("table_name"), "*")
+        out = drift if out is None else out.unionByName(drift)
+    return out
+
+
+def event_summary_refresh(spark, root):
+    """Landed pages to every event's summary: tables refreshed, teams rated, set beside official ranks and earlier OPR."""
+    teams, matches = merge_teams(spark, root), merge_matches(spark, root)
+    rated = reports.labelled_ratings(solve_ratings(matches), teams)
+    ranked = reports.ratings_with_ranks(rated, merge_rankings(spark, root))
+    labels = merge_events(spark, root).select(F.col("id").alias("event_id"),
+                                              event_label(F.col("start"), F.col("name")).alias("event_label"))
+    before = _ratings(spark, root).select("event_id", "team_id", F.col("opr").alias("previous_opr"))
+    summary = (ranked.join(labels, "event_id", "left").join(before, ["event_id", "team_id"], "left")
+               .select("event_id", "team_id", "ranking_id", "event_label", "division_id", "number", "team_name", "rank",
+                       "average_points", "opr", "dpr", "ccwm", "previous_opr"))
+    folder = new_run_folder(spark, "event-summary")
+    summary.write.parquet(folder)
+    return spark.read.schema(summary.schema).parquet(folder)
+
+
 # ---- sync -------------------------------------------------------------------------------
 
 def event_sync_status(spark, root):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoutbook import schemas
+from scoutbook.operators.versions import merge_by_id
 
 MATCH_COLS = schemas.columns(schemas.STORED_MATCHES)
 FEED_COLS = ["red_score", "blue_score", "scored", "updated_at"]
@@ -43,3 +44,14 @@ def score_corrections(stored: DataFrame, landed: DataFrame) -> DataFrame:
         "id", F.col("l.event_id").alias("event_id"), "versions",
         F.col("f.red_score").alias("first_red"), F.col("f.blue_score").alias("first_blue"),
         F.col("l.red_score").alias("last_red"), F.col("l.blue_score").alias("last_blue"))
+
+
+def column_drift(stored: DataFrame, landed: DataFrame, cols: list[str], by_updated: bool) -> DataFrame:
+    """Per column: stored rows that were landed too, and those whose value a merge would change."""
+    both = stored.join(landed.select("id").distinct(), "id", "left_semi")
+    new = merge_by_id(both, landed, cols, by_updated).select([F.col(c).alias(f"n_{c}") for c in cols])
+    values = [c for c in cols if c != "id"]
+    totals = both.join(new, F.col("id") == F.col("n_id")).agg(
+        F.count(F.lit(1)).alias("compared"), *[F.count_if(~F.col(c).eqNullSafe(F.col(f"n_{c}"))).alias(c) for c in values])
+    return totals.select(F.col("compared").alias("_n"), F.inline(F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col("compared"), F.col(c).alias("changed")) for c in values]))).drop("_n")
