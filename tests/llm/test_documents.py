@@ -106,7 +106,8 @@ def test_quality_measures_and_verdicts(spark, documents, texts, empty):
         assert rows[i].base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
     assert not rows[13].kept and rows[6].kept and rows[12].kept
     assert {r.doc_id for r in quality.keep_good(documents).collect()} == {i for i, r in rows.items() if r.kept}
-    assert quality.judge(empty).count() == 0
+    assert quality.keep_good(documents).columns == documents.columns
+    assert quality.judge(empty).count() == 0 and quality.keep_good(empty).count() == 0
 
 
 def test_vote_model_learns_which_rules_tell():
