@@ -34,10 +34,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of every near-duplicate group."""
+    """One document of every near-duplicate group, and all that hold the last copy of a repeated line.
+
+    Line dedup leaves a repeated line in one document only, so dropping that document would take the
+    line out of the corpus.  A group without such documents keeps the largest doc_id.
+    """
     ship_package(spark)
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return without(docs, groups.where("doc_id <> component_id"))
+    groups = materialise(near_duplicates.near_duplicate_groups(docs).where("doc_id is not null"), "near-duplicate-groups")
+    alike = groups.where("doc_id <> component_id").select(F.explode(F.array("doc_id", "component_id")).alias("doc_id"))
+    holders = line_dedup.last_copies(read(spark, folder, "documents"), docs, alike).withColumn("holds", F.lit(True))
+    marked = materialise(groups.join(holders, "doc_id", "left").withColumn("holds", F.coalesce("holds", F.lit(False))),
+                         "near-duplicate-choice")
+    chosen = marked.groupBy("component_id").agg(F.max(F.struct("holds", "doc_id"))["doc_id"].alias("chosen"))
+    return without(docs, marked.where("not holds").join(chosen, F.col("doc_id") == F.col("chosen"), "left_anti"))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

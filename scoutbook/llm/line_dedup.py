@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutbook.llm.quality import let
-from scoutbook.llm.tables import materialise
+from scoutbook.llm.tables import materialise, maybe_in
 
 #: Shortest line, in characters, and fewest documents with it for which copies are removed.
 LEAST_CHARS, LEAST_DOCUMENTS = 40, 5
@@ -33,6 +33,12 @@ def line_key(line: Column) -> Column:
     return F.btrim(folded, F.lit(" \t\n\x0b\f\r"))
 
 
+def long_lines(text: Column) -> Column:
+    """Array of (line, at): hash and place of each line of at least LEAST_CHARS characters."""
+    return F.filter(F.transform(lines_of(text), lambda line, i: let(line_key(line), lambda key: F.when(
+        F.length(key) >= LEAST_CHARS, F.struct(F.xxhash64(key).alias("line"), i.alias("at"))))), lambda k: k.isNotNull())
+
+
 def keep_bitmaps(documents: DataFrame) -> DataFrame:
     """Rows (doc_id, text_hash, n_dropped, keep) for the documents that lose lines.
 
@@ -41,9 +47,7 @@ def keep_bitmaps(documents: DataFrame) -> DataFrame:
     64 * number + k stays; words without a dropped line are left out.  documents: doc_id, text; a
     null doc_id counts as one document below all others.  Rows sharing doc_id are one document.
     """
-    keys = F.filter(F.transform(lines_of(F.col("text")), lambda line, i: let(line_key(line), lambda key: F.when(
-        F.length(key) >= LEAST_CHARS, F.struct(F.xxhash64(key).alias("line"), i.alias("at"))))), lambda k: k.isNotNull())
-    lines = materialise(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(keys).alias("key"))
+    lines = materialise(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(long_lines(F.col("text"))).alias("key"))
                         .select("doc_id", "text_hash", "key.*"), "line-hashes")
 
     order = [F.desc_nulls_last("doc_id"), F.col("at")]
@@ -79,3 +83,18 @@ def drop_common_lines(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return (joined.withColumns({"n_lines": F.size(lines_of(F.col("text"))).cast("long"),
                                 "n_dropped": F.coalesce("_n_dropped", F.lit(0)).cast("long"), "text": kept})
             .drop(*marks.columns))
+
+
+def last_copies(documents: DataFrame, left: DataFrame, among: DataFrame) -> DataFrame:
+    """doc_id of the documents in among that hold the one copy left of a common line.
+
+    documents: doc_id and text with all lines; left: the same documents, or some of them, after the
+    removal of common lines.  Only documents whose doc_id is in left count as holders of a line.
+    """
+    held = materialise(left.join(among.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+                       .select("doc_id", F.explode(long_lines(F.col("text"))["line"]).alias("line")), "held-lines")
+    ids = left.select(F.col("doc_id").alias("_doc_id")).distinct()
+    lines = maybe_in(documents.select("doc_id", F.explode(long_lines(F.col("text"))["line"]).alias("line")), "line", held)
+    common = (lines.join(ids.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_semi").distinct()
+              .groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS))
+    return held.join(common, "line", "left_semi").select("doc_id").distinct()
