@@ -27,6 +27,11 @@ DIGIT = re.compile(r"[0-9]")
 
 #: Loose patterns: numbers in groups, and addresses with words for their signs.
 NUMBER = re.compile(r"(?<![\w+.,/:@-])\(?[0-9][0-9 ()./-]{5,26}[0-9](?![\w@/-]|[.,:][0-9])")
+#: Single card and phone numbers that other numbers may stand beside; matches of a lookahead can overlap.
+BEFORE, AFTER = r"(?<![\w.@-])(?<![^0-9]/)", r"(?![\w@-]|/[^0-9]|[.,:][0-9])"
+SINGLE_CARD = re.compile(rf"{BEFORE}(?=([0-9]{{12,19}}{AFTER}|[2-6][0-9]{{3}}([ -])(?:[0-9]{{4}}\2[0-9]{{4}}\2[0-9]{{4}}|[0-9]{{6}}\2[0-9]{{4,5}}){AFTER}))")
+SINGLE_PHONE = re.compile(rf"{BEFORE}(?=((?:\+1[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}}{AFTER}))")
+ABROAD = re.compile(r"\+(?!1[^0-9])[0-9][ ().0-9-]+[0-9]")
 SPELLED = re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63} ?(?:\[at\]|\(at\)|\{at\}|\bat\b) ?[A-Za-z0-9-]{1,63}"
                      r"(?: ?(?:\[dot\]|\(dot\)|\{dot\}|\bdot\b|\.) ?[A-Za-z0-9-]{2,63}){1,4}", re.I)
 SPELLED_SIGN = re.compile(r"[\[({ ]at[\])} ]", re.I)
@@ -64,7 +69,18 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    found = [m.span() for m in NUMBER.finditer(text) if 7 <= len(DIGIT.findall(m[0])) <= 19] if DIGIT.search(text) else []
+    """Spans to judge; they may overlap, as a number can stand beside others in one run of digits."""
+    found = []
+    if DIGIT.search(text):
+        found = [m.span() for m in NUMBER.finditer(text) if 7 <= len(DIGIT.findall(m[0])) <= 19]
+        found += [m.span(1) for m in SINGLE_CARD.finditer(text) if luhn("".join(DIGIT.findall(m[1])))]
+        phones = [m.span(1) for m in SINGLE_PHONE.finditer(text)]
+        if "+" in text:
+            for m in ABROAD.finditer(text):  # its end is unclear, so every group may be the last
+                ends = [m.start() + g.end() for g in re.finditer(r"[0-9]+(?= |$)", m[0][:32])]
+                phones += [(m.start(), b) for b in ends if 9 <= len(DIGIT.findall(text[m.start():b])) <= 15]
+        whole = [(a, b) for a, b in phones if text[a] == "+"]
+        found = [(a, b) for a, b in dict.fromkeys(found + phones) if not any(s < a and b <= e for s, e in whole)]
     if SPELLED_SIGN.search(text) and re.search(r"dot|\.[A-Za-z]", text, re.I):
         found += [m.span() for m in SPELLED.finditer(text)]
     return found
@@ -99,16 +115,20 @@ def made_up_span(pick: random.Random) -> tuple[str, int, int, int]:
     elif kind == 2:
         body = pick.choice("3456") + d(14)
         body += next(c for c in "0123456789" if luhn(body + c))
-        span, cues = pick.choice([".", "/", " - "]).join(body[i:i + 4] for i in range(0, 16, 4)), ["card", "visa", "credit card", "", ""]
+        span, cues = pick.choice([".", "/", " - ", "", " ", "-"]).join(body[i:i + 4] for i in range(0, 16, 4)), ["card", "visa", "credit card", "", ""]
     elif kind == 3:
         span = pick.choice([f"({d(3)}) {d(3)}-{d(4)}", f"{d(3)}-{d(3)}-{d(4)}", f"{d(3)}.{d(3)}.{d(4)}", f"0{d(2)} {d(4)} {d(4)}",
-                            f"0{d(3)}/{d(6)}", f"0{d(1)} {d(2)} {d(2)} {d(2)} {d(2)}", f"0{d(10)}"])
+                            f"0{d(3)}/{d(6)}", f"0{d(1)} {d(2)} {d(2)} {d(2)} {d(2)}", f"0{d(10)}",
+                            f"+1 ({d(3)}) {d(3)}-{d(4)}", f"+{pick.randint(20, 99)} {d(2)} {d(4)} {d(4)}"])
         cues = ["phone", "call", "tel", "fax", "mobile", "tel"] if re.fullmatch(r"0?\d+|[\d/]+", span) else ["phone", "call", "tel", "", ""]
     else:
         span = pick.choice([f"20{d(2)}-0{pick.randint(1, 9)}-{pick.randint(10, 28)}", f"{pick.randint(10, 28)}.{pick.randint(10, 12)}.20{d(2)}",
                             d(pick.randint(7, 19)), f"978-{d(1)}-{d(4)}-{d(4)}-{d(1)}", f"{d(3)} {d(3)} {d(3)}", f"{d(1)}.{d(2)}.{d(4)}",
                             f"{d(4)}-{d(4)}", f"{d(4)} {d(4)} {d(4)} {d(4)}", f"{d(4)}/{d(5)}", f"19{d(2)} - 20{d(2)}",
                             f"{word()} at {word()}. {word().title()}", f"{word()} at {word()} dot {word()}"])
+        digits = "".join(DIGIT.findall(span))
+        if len(digits) >= 12 and span[-1].isdigit() and luhn(digits):  # that would be a card number
+            span = span[:-1] + str((int(span[-1]) + 1) % 10)
         cues = ["order", "invoice", "isbn", "version", "date", "", "", "", "total"]
     before = " ".join(word() for _ in range(pick.randint(1, 6))) + " " + pick.choice(cues)
     before = before.rstrip() + pick.choice([" ", " ", ": "])

@@ -214,6 +214,19 @@ def test_personal_data_strict_and_added(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_numbers_side_by_side_are_found_one_by_one():
+    # Made-up numbers for the test.
+    expected = {"call +1 (843) 555-7672 170.106.47.218 now": [("phone", "+1 (843) 555-7672")],
+                "paid 4111111111111111 5500000000000004 today": [("card", "4111111111111111"), ("card", "5500000000000004")],
+                "paid 4111 1111 1111 1111 5500 0000 0000 0004 today": [("card", "4111 1111 1111 1111"), ("card", "5500 0000 0000 0004")],
+                "Tel:555-123-4567": [("phone", "555-123-4567")],
+                "phone 555-123-4567 555-987-6543": [("phone", "555-123-4567"), ("phone", "555-987-6543")]}
+    strict = [[s for s in personal_data.strict_spans(t) if s[1] != 1] for t in expected]
+    assert not any(strict)
+    added = personal_data.added_spans(list(expected), strict, personal_data.fit_judges())
+    assert [[(personal_data.KINDS[k], t[a:b]) for a, k, b in sorted(row)] for t, row in zip(expected, added)] == list(expected.values())
+
+
 def test_added_spans_on_held_out_texts():
     judges, pick = personal_data.fit_judges(), random.Random(77)
     made = [personal_data.made_up_span(pick) for _ in range(3000)]
