@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from scoutbook.llm import html_text, warc
@@ -30,6 +31,11 @@ def test_main_text(pages):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_formulas_stay_in_their_sentence():
+    nodes = html_text.parse("<article><p>Here <math><mrow><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup></mrow></math> holds.</p></article>")
+    assert html_text.kept_text(nodes, html_text.left_out(nodes, np.full(len(nodes), -3.0))) == "Here a=b2 holds."
+
+
 def test_model_tells_held_out_parts():
     model, pick = html_text.fit_model(), random.Random(99)
     right = total = 0
