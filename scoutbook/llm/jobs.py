@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutbook.llm import (decontamination, html_text, line_dedup, near_duplicates, packing, personal_data, quality,
-                           token_counts, token_files, warc)
+from scoutbook.llm import (centroids, decontamination, html_text, line_dedup, near_duplicates, packing, personal_data,
+                           quality, token_counts, token_files, vector_codes, vectors, warc)
 from scoutbook.llm.tables import materialise, read
 from scoutbook.sources.store import new_run_folder
 
@@ -101,3 +101,29 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(strict, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding compressed to eight bytes, with its error, that of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(read(spark, folder, "embeddings"), ["label"])
+    return vectors.with_group_total(coded, "label", "error", "label_error").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(vectors.digest(books)).alias("codebooks_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding and its distance, with sums over the cluster and over all embeddings.
+
+    A sum beyond 64 bits is null.
+    """
+    found, middles = centroids.cluster(read(spark, folder, "embeddings"), [])
+    total = F.sum(F.col("distance").cast("decimal(38)")).alias("total")
+    sums = {r["cluster"]: int(r["total"]) for r in found.groupBy("cluster").agg(total).collect()}
+
+    def fitting(value: int) -> int | None:
+        return value if value < 2**63 else None
+
+    about = spark.createDataFrame(
+        [(k, fitting(sums.get(k, 0)), fitting(sum(sums.values())), vectors.digest(middle)) for k, middle in enumerate(middles)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
