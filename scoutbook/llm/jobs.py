@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutbook.llm import (centroids, decontamination, html_text, line_dedup, near_duplicates, packing, personal_data,
-                           quality, token_counts, token_files, vector_codes, vectors, warc)
+                           quality, quality_score, token_counts, token_files, vector_codes, vectors, warc)
 from scoutbook.llm.tables import materialise, read
 from scoutbook.sources.store import new_run_folder
 
 #: A document above this many tokens is marked as over the limit.
 TOKEN_LIMIT = 512
+#: A document counts as good from this probability.
+LEAST_SCORE = 0.3
 #: Tokens in a packed training sequence.
 SEQUENCE_TOKENS = 2048
 
@@ -127,3 +129,9 @@ def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
         "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return found.join(F.broadcast(about), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality of every document, learned from labels, and the decision it gives."""
+    scored = quality_score.score_documents(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_SCORE).cast("int"))

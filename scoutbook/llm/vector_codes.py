@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 
 from scoutbook.llm import vectors
 from scoutbook.llm.tables import materialise
+from scoutbook.sources.store import new_run_folder
+from scoutbook.sources.tables import _fs
 
 #: Entries listed for each part at first, and the share of parts that may need more than the adapted list.
 LISTED, UNLISTED_SHARE = 6, 0.02
@@ -131,8 +133,14 @@ def compress(table: DataFrame, keep: list[str], vector: str = "embedding", dims:
         return np.stack([vectors.group_sums(x[:, p], codes[:, p], len(first)) for p in range(parts)])
 
     moved, count = None, min(LISTED, len(first))
-    for _ in range(rounds):
-        state = materialise(assign_parts(state, books, moved, count), "vector-codes")
+    spark, folder = table.sparkSession, new_run_folder(table.sparkSession, "vector-codes")
+    for k in range(rounds):
+        found = assign_parts(state, books, moved, count)
+        found.write.parquet(f"{folder}/{k}")
+        state = spark.read.schema(found.schema).parquet(f"{folder}/{k}")
+        if k:  # nothing reads the round before any more
+            path, files = _fs(spark, f"{folder}/{k - 1}")
+            files.delete(path, True)
         if moved is not None:
             count = list_length(state, count)
         before, books = books, vectors.centres(vectors.total(state.select("x", "code"), sums, shape), books)

@@ -53,17 +53,18 @@ def group_sums(rows: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
     return np.stack([*sums, np.bincount(group, minlength=groups)], axis=1).astype(np.int64)
 
 
-def total(table: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """Sum of of_batch, an integer array of a fixed shape, over all of a table; only that sum reaches the driver."""
+def total(table: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...],
+          kind: type = np.int64) -> np.ndarray:
+    """Sum of of_batch, an array of a fixed shape, over all of a table; only that sum reaches the driver."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape, np.int64)
+        sums = np.zeros(shape, kind)
         for batch in batches:
             sums += of_batch(batch)
         at = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(sums.ravel()[at], pa.int64())], names=["at", "part"])
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(sums.ravel()[at])], names=["at", "part"])
 
-    result = np.zeros(int(np.prod(shape)), np.int64)
-    for at, value in table.mapInArrow(add, "at long, part long").groupBy("at").agg(F.sum("part")).collect():
+    result = np.zeros(int(np.prod(shape)), kind)
+    for at, value in table.mapInArrow(add, f"at long, part {'long' if kind is np.int64 else 'double'}").groupBy("at").agg(F.sum("part")).collect():
         result[at] = value
     return result.reshape(shape)
 
