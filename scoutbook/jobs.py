@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scoutbook import schemas
 from scoutbook.functions.columns import event_label
-from scoutbook.operators import alliances, analysis, flatten, quality, reports, season, versions
+from scoutbook.operators import alliances, analysis, flatten, quality, reports, season, uncertainty, versions
 from scoutbook.operators.ratings import solve_ratings
 from scoutbook.plans import selection, sync
 from scoutbook.sources import tables
@@ -375,6 +375,16 @@ def team_play_components(spark, root):
     return analysis.team_play_components(_stored(spark, root, "matches"))
 
 
+def rating_uncertainty(spark, root):
+    """OPR of every team at every event with its standard error, to tell real differences from chance."""
+    return uncertainty.rating_uncertainty(_stored(spark, root, "matches"))
+
+
+def suspect_scores(spark, root):
+    """Every alliance's score against what its event's other results predict, to find wrong or spoilt scores."""
+    return uncertainty.suspect_scores(_stored(spark, root, "matches"))
+
+
 def match_forecast(spark, root):
     """Expected scores of every match still to be played, from ratings over played matches."""
     m = _stored(spark, root, "matches")

@@ -41,7 +41,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +72,14 @@ def rated_alliances(matches: DataFrame, group_cols: list[str]) -> DataFrame:
                     (F.col("score") - F.col("opponent_score")).cast("double").alias("margin"))
 
 
+def member_columns() -> list[Column]:
+    """r0, r1 and has_ph of an alliance's slots: its distinct teams in order, and whether a slot is empty."""
+    a, b = F.col("slot_0"), F.col("slot_1")
+    # least/greatest skip nulls: r0 is null only when both slots are empty.
+    return [F.least(a, b).alias("r0"), F.when(a.isNotNull() & b.isNotNull() & (a != b), F.greatest(a, b)).alias("r1"),
+            (a.isNull() | b.isNull()).alias("has_ph")]
+
+
 def normal_terms(alliances: DataFrame, group_cols: list[str]) -> DataFrame:
     """Compact normal-equation terms per (group, r0, r1, has_phantom).
 
@@ -79,12 +87,7 @@ def normal_terms(alliances: DataFrame, group_cols: list[str]) -> DataFrame:
     r0 null when every slot is empty); n counts alliances; s_own and s_margin
     sum the right-hand sides.
     """
-    a, b = F.col("slot_0"), F.col("slot_1")
-    # least/greatest skip nulls: r0 is null only when both slots are empty.
-    r0 = F.least(a, b)
-    r1 = F.when(a.isNotNull() & b.isNotNull() & (a != b), F.greatest(a, b))
-    t = alliances.select(*group_cols, r0.alias("r0"), r1.alias("r1"),
-                         (a.isNull() | b.isNull()).alias("has_ph"), "own", "margin")
+    t = alliances.select(*group_cols, *member_columns(), "own", "margin")
     return (t.groupBy(*group_cols, "r0", "r1", "has_ph")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("own").alias("s_own"),
                  F.sum("margin").alias("s_margin")))
@@ -255,15 +258,13 @@ def _solve_sorted(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
-def _group_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
-    """Solve every group in the task that holds it.
+def solve_by_group(rows: DataFrame, keys: list[str], solve, schema: T.StructType) -> DataFrame:
+    """Rows solved in the task that holds their group; solve takes a frame of whole groups, sorted by keys.
 
     Input is hash-partitioned on the group keys and sorted within partitions, and each
     partition is read as Arrow batches; the groups complete in a batch are solved
     together, and a group cut by a batch boundary is carried into the next batch.
     """
-    schema = T.StructType([terms.schema[k] for k in keys] + GROUP_OUT.fields)
-
     def fn(batches):
         carry = None
         for pdf in batches:
@@ -278,12 +279,17 @@ def _group_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
             cut = int(np.flatnonzero(~last)[-1]) + 1 if (~last).any() else 0
             carry = pdf.iloc[cut:].reset_index(drop=True)
             if cut:
-                yield _solve_sorted(pdf.iloc[:cut].reset_index(drop=True), keys)[[f.name for f in schema.fields]]
+                yield solve(pdf.iloc[:cut].reset_index(drop=True))[[f.name for f in schema.fields]]
         if carry is not None and len(carry):
-            yield _solve_sorted(carry, keys)[[f.name for f in schema.fields]]
+            yield solve(carry)[[f.name for f in schema.fields]]
+
+    return _spread(rows, keys).sortWithinPartitions(*keys).mapInPandas(fn, schema)
 
-    ordered = _spread(_solver_input(terms, keys), keys).sortWithinPartitions(*keys)
-    return ordered.mapInPandas(fn, schema)
+
+def _group_solutions_task(terms: DataFrame, keys: list[str]) -> DataFrame:
+    """Solve every group in the task that holds it."""
+    schema = T.StructType([terms.schema[k] for k in keys] + GROUP_OUT.fields)
+    return solve_by_group(_solver_input(terms, keys), keys, lambda pdf: _solve_sorted(pdf, keys), schema)
 
 
 def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
