@@ -19,7 +19,7 @@ from scoutbook.operators import alliances, analysis, flatten, quality, reports,
 from scoutbook.operators.ratings import solve_ratings
 from scoutbook.plans import selection, sync
 from scoutbook.sources import tables
-from scoutbook.sources.store import GroupReplaceLog, UpsertLog, VersionedTable, new_run_folder
+from scoutbook.sources.store import UpsertLog, VersionedTable, new_run_folder
 from scoutbook.streaming import refresh
 
 # Default parameters of the sync and selection jobs.
@@ -570,18 +570,18 @@ def incremental_sync(spark, root):
 
 # ---- streaming --------------------------------------------------------------------------
 
-def _stream(spark, root, listing, maintainer=None, derived_schema=None, group_col=None):
+def _stream(spark, root, listing, maintainer=None):
     base = new_run_folder(spark, f"stream-{listing}")
     schema, by_updated = refresh.LISTING_COLS[listing]
     log = UpsertLog(spark, f"{base}/table", schema, by_updated)
     initial = _stored(spark, root, listing)
-    hook = None
+    derived = None
     if maintainer is not None:
-        hook = maintainer(spark, GroupReplaceLog(spark, f"{base}/derived", derived_schema, group_col))
-        hook.initialise(initial)
+        derived = maintainer(spark, f"{base}/derived")
+        derived.initialise(initial)
     refresh.run_upsert_stream(spark, tables.table_path(root, schemas.PAGE_TABLES[listing]), listing, initial,
-                              log, f"{base}/checkpoint", after_batch=hook)
-    return log.current() if hook is None else hook.log.current()
+                              log, f"{base}/checkpoint", after_batch=derived)
+    return (derived or log).current()
 
 
 def streaming_refresh(spark, root):
@@ -594,17 +594,11 @@ def streaming_rankings_refresh(spark, root):
     return _stream(spark, root, "rankings")
 
 
-RATINGS_SCHEMA = schemas._struct(("event_id", schemas.L), ("team_id", schemas.L), ("opr", schemas.D),
-                                 ("ccwm", schemas.D), ("dpr", schemas.D))
-DAILY_SCHEMA = schemas._struct(("day", schemas.T.DateType()), ("matches", schemas.L),
-                               ("mean_alliance_score", schemas.D), ("max_alliance_score", schemas.L))
-
-
 def streaming_ratings(spark, root):
-    """Per-event ratings kept current as match pages stream in; touched events re-solved per batch."""
-    return _stream(spark, root, "matches", refresh.RatingsMaintainer, RATINGS_SCHEMA, "event_id")
+    """Per-event ratings kept current as match pages stream in, from running sums of each event's matches."""
+    return _stream(spark, root, "matches", refresh.RatingsMaintainer)
 
 
 def streaming_daily_scores(spark, root):
     """Daily played-match counts and scoring kept current from the match stream."""
-    return _stream(spark, root, "matches", refresh.DailyScoresMaintainer, DAILY_SCHEMA, "day")
+    return _stream(spark, root, "matches", refresh.DailyScoresMaintainer)

@@ -354,6 +354,21 @@ def assign_blocks(terms: DataFrame, group_cols: list[str]) -> DataFrame:
     return terms.join(lab, [*group_cols, "r0"])
 
 
+def _null_free_keys(rows: DataFrame, outer: list[str]) -> tuple[DataFrame, list[str], list[Column]]:
+    """rows with group keys that are never null, so that joins on them are plain equi-joins; a null group value is
+    a group of its own.  Also the keys' names, and columns that restore the original ones."""
+    rows = rows.withColumn(GROUP, F.lit(0))
+    keys, restore = [GROUP], []
+    for i, c in enumerate(outer):
+        kind = rows.schema[c].dataType
+        default = F.lit(0) if isinstance(kind, T.NumericType) else F.lit("")
+        rows = (rows.withColumn(f"_gn{i}", F.col(c).isNull())
+                .withColumn(f"_gk{i}", F.coalesce(F.col(c), default.cast(kind))))
+        keys += [f"_gn{i}", f"_gk{i}"]
+        restore.append(F.when(~F.col(f"_gn{i}"), F.col(f"_gk{i}")).cast(kind).alias(c))
+    return rows, keys, restore
+
+
 def solve_ratings(matches: DataFrame, group_cols: list[str] | None = None,
                   task_limit: int = TASK_TERM_LIMIT, cg_tol: float = 1e-12,
                   cg_max_iter: int = 5000) -> DataFrame:
@@ -362,26 +377,25 @@ def solve_ratings(matches: DataFrame, group_cols: list[str] | None = None,
     Output: *group_cols, team_id (null for the phantom), opr, ccwm, dpr.
     group_cols=[] rates the whole table as one system.
     """
-    group_cols = ["event_id"] if group_cols is None else list(group_cols)
-    outer = group_cols
-    # Internal group keys are never null (a null group value is a group of its own), so
-    # every join below is a plain equi-join.
-    matches = matches.withColumn(GROUP, F.lit(0))
-    keyed = [GROUP]
-    for i, c in enumerate(outer):
-        default = F.lit(0) if isinstance(matches.schema[c].dataType, T.NumericType) else F.lit("")
-        matches = (matches.withColumn(f"_gn{i}", F.col(c).isNull())
-                   .withColumn(f"_gk{i}", F.coalesce(F.col(c), default.cast(matches.schema[c].dataType))))
-        keyed += [f"_gn{i}", f"_gk{i}"]
-    restore = [F.when(F.col(f"_gn{i}"), F.lit(None)).otherwise(F.col(f"_gk{i}"))
-               .cast(matches.schema[c].dataType).alias(c) for i, c in enumerate(outer)]
-    group_cols = keyed
-    alliances = rated_alliances(matches, group_cols)
-    terms = normal_terms(alliances, group_cols)
+    matches, keys, restore = _null_free_keys(matches, ["event_id"] if group_cols is None else list(group_cols))
+    alliances = rated_alliances(matches, keys)
     # Size probe.  A group has at most as many terms as alliances, so when no group has more
     # alliances than the limit (one aggregate over the key columns), every group is solved in
     # one grouped pass over a lazily planned term table.
-    most = alliances.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+    most = alliances.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return _solve_terms(normal_terms(alliances, keys), keys, restore, most, task_limit, cg_tol, cg_max_iter)
+
+
+def ratings_from_terms(terms: DataFrame, group_cols: list[str], task_limit: int = TASK_TERM_LIMIT,
+                       cg_tol: float = 1e-12, cg_max_iter: int = 5000) -> DataFrame:
+    """solve_ratings for matches whose normal_terms are at hand, such as running sums."""
+    terms, keys, restore = _null_free_keys(terms, group_cols)
+    most = terms.groupBy(*keys).agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0]
+    return _solve_terms(terms, keys, restore, most, task_limit, cg_tol, cg_max_iter)
+
+
+def _solve_terms(terms: DataFrame, group_cols: list[str], restore: list[Column], most: int | None, task_limit: int,
+                 cg_tol: float, cg_max_iter: int) -> DataFrame:
     if most is None or most <= task_limit:
         out = _group_solutions_task(terms, group_cols)
     else:

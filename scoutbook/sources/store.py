@@ -57,39 +57,45 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _versions(self) -> tuple[list[str], list[str]]:
+    def _versions(self) -> tuple[list[str], dict[str, str]]:
+        """All folders, and for each complete version its folder.
+
+        A write that was interrupted leaves a folder without marker, and its retry goes to a folder of
+        the same version with a suffix.  Of several complete ones the first counts.
+        """
         p, fs = _fs(self.spark, self.path)
         if not fs.exists(p):
-            return [], []
+            return [], {}
         names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
         names = [n for n in names if n.startswith("v")]
-        done = []
+        done: dict[str, str] = {}
         for n in names:
             q, _ = _fs(self.spark, f"{self.path}/{n}/{SUCCESS}")
-            if fs.exists(q):
-                done.append(n)
+            if n.partition("-")[0] not in done and fs.exists(q):
+                done[n.partition("-")[0]] = n
         return names, done
 
     def complete_versions(self) -> list[str]:
-        return self._versions()[1]
+        """Names of the versions that were written to the end, oldest first."""
+        return list(self._versions()[1])
 
     def current_version(self) -> str | None:
-        _, done = self._versions()
-        return done[-1] if done else None
+        return next(reversed(self.complete_versions()), None)
 
     def has_version(self, name: str) -> bool:
-        _, done = self._versions()
-        return name in done
+        return name in self._versions()[1]
 
     def read(self, version: str | None = None) -> DataFrame | None:
-        version = version or self.current_version()
+        _, done = self._versions()
+        version = version or next(reversed(done), None)
         if version is None:
             return None
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{done[version]}")
 
     def write(self, df: DataFrame, version: str | None = None) -> str:
         """Write df as a new version and return its name; an existing complete version is kept."""
         names, done = self._versions()
+        folder = None
         if version is None:
             last = max((int(n[1:7]) for n in names if n[1:7].isdigit()), default=0)
             version = f"v{last + 1:06d}"
@@ -97,12 +103,45 @@ class VersionedTable:
             return version
         elif version in names:
             # An earlier attempt of this version did not finish; never reuse its folder.
-            version = f"{version}-{uuid.uuid4().hex[:8]}"
-        df.select([f.name for f in self.schema.fields]).write.parquet(f"{self.path}/{version}")
+            folder = f"{version}-{uuid.uuid4().hex[:8]}"
+        df.select([f.name for f in self.schema.fields]).write.parquet(f"{self.path}/{folder or version}")
         return version
 
 
-class UpsertLog:
+class DeltaLog:
+    """A table kept as a base version plus one delta for each applied batch of changes.
+
+    Deltas are named by batch number and a complete delta is never rewritten, so a replayed batch
+    changes nothing.  Folding the deltas into a new base now and then keeps their number small.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, extra: list[tuple[str, T.DataType]]):
+        """extra: columns that the log keeps beside the table's own."""
+        self.spark = spark
+        self.schema = schema
+        self.cols = [f.name for f in schema.fields]
+        full = T.StructType(list(schema.fields) + [T.StructField(n, t) for n, t in extra])
+        self.base = VersionedTable(spark, f"{path.rstrip('/')}/base", full)
+        self.deltas = VersionedTable(spark, f"{path.rstrip('/')}/delta", full)
+
+    @staticmethod
+    def _name(n: int) -> str:
+        return f"v{n:06d}"
+
+    def has_batch(self, n: int) -> bool:
+        return self.deltas.has_version(self._name(n))
+
+    def rows_upto(self, upto: int | None = None) -> DataFrame:
+        """Every row of the base and the deltas up to batch `upto` (default: every applied batch)."""
+        base = [b for b in self.base.complete_versions() if upto is None or int(b[1:]) <= upto][-1]
+        rows = self.base.read(base)
+        for d in self.deltas.complete_versions():
+            if int(d[1:]) > int(base[1:]) and (upto is None or int(d[1:]) <= upto):
+                rows = rows.unionByName(self.deltas.read(d))
+        return rows
+
+
+class UpsertLog(DeltaLog):
     """A table kept as a base version plus one small delta per applied batch.
 
     Upserts here keep, per id, the version with the greatest ordering key, a rule that
@@ -111,34 +150,19 @@ class UpsertLog:
     delta, and the table at any batch is the same max-by over the base and the deltas
     up to that batch.  Every ``compact_every`` batches the deltas are folded into a new
     base, which keeps the provenance so later deltas still order correctly against it.
-    Deltas are named by batch number and a complete delta is never rewritten, so a
-    replayed batch changes nothing.
     """
 
     PROVENANCE = [("_src", T.IntegerType()), ("landed_at", T.TimestampType()),
                   ("page_id", T.LongType()), ("position", T.IntegerType())]
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, by_updated: bool):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
+        super().__init__(spark, path, schema, self.PROVENANCE)
         self.by_updated = by_updated
-        full = T.StructType(list(schema.fields) + [T.StructField(n, t) for n, t in self.PROVENANCE])
-        self.base = VersionedTable(spark, f"{self.path}/base", full)
-        self.deltas = VersionedTable(spark, f"{self.path}/delta", full)
-        self.cols = [f.name for f in schema.fields]
-
-    @staticmethod
-    def _name(n: int) -> str:
-        return f"v{n:06d}"
 
     def initialise(self, stored: DataFrame) -> None:
         if self.base.current_version() is None:
             self.base.write(tag_stored(stored.select(*self.cols)), self._name(0))
 
-    def has_batch(self, n: int) -> bool:
-        return self.deltas.has_version(self._name(n))
-
     def append(self, n: int, landed: DataFrame) -> None:
         """Write batch n's winners (landed records with page_id, position, landed_at)."""
         if self.has_batch(n):
@@ -147,27 +171,10 @@ class UpsertLog:
                                self.cols, self.by_updated, keep_provenance=True)
         self.deltas.write(winners, self._name(n))
 
-    def rows_upto(self, upto: int | None = None) -> DataFrame:
-        """Every stored version (base and deltas) up to batch `upto`, before picking winners."""
-        bases = [b for b in self.base.complete_versions() if upto is None or int(b[1:7]) <= upto]
-        base = bases[-1]
-        start = int(base[1:7])
-        parts = self.base.read(base)
-        for d in self.deltas.complete_versions():
-            k = int(d[1:7])
-            if k > start and (upto is None or k <= upto):
-                parts = parts.unionByName(self.deltas.read(d))
-        return parts
-
     def current(self, upto: int | None = None, keep_provenance: bool = False) -> DataFrame:
         """The table as of batch `upto` (default: every applied batch)."""
         return pick_current(self.rows_upto(upto), self.cols, self.by_updated, keep_provenance)
 
-    def current_for(self, ids: DataFrame, upto: int | None = None) -> DataFrame:
-        """Current rows of the given ids only: versions are filtered before the shuffle by id."""
-        parts = self.rows_upto(upto).join(ids.select("id").distinct(), "id", "left_semi")
-        return pick_current(parts, self.cols, self.by_updated)
-
     def before_and_after(self, ids: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
         """Current rows of the given ids before and after batch n, from one pass over the log.
 
@@ -180,18 +187,13 @@ class UpsertLog:
         after = pick_current(before.unionByName(delta), self.cols, self.by_updated)
         return before.select(*self.cols), after
 
-    def ids_with(self, values: DataFrame, upto: int | None = None) -> DataFrame:
-        """Ids having any version, up to batch `upto`, whose columns match a row of `values`
-        (a semi-join on the columns of `values`)."""
-        return semi_join_null_safe(self.rows_upto(upto), values).select("id").distinct()
-
     def compact(self, n: int) -> None:
         """Fold base and deltas up to batch n into a new base (kept if it already exists)."""
         if not self.base.has_version(self._name(n)):
             self.base.write(self.current(n, keep_provenance=True), self._name(n))
 
 
-class GroupReplaceLog:
+class GroupReplaceLog(DeltaLog):
     """A derived table whose rows are replaced one whole group at a time.
 
     Tables such as per-event ratings change by recomputing the groups a batch touched.
@@ -202,19 +204,8 @@ class GroupReplaceLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, group_col: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
+        super().__init__(spark, path, schema, [("_n", T.IntegerType()), ("_mark", T.BooleanType())])
         self.group = group_col
-        full = T.StructType(list(schema.fields) + [T.StructField("_n", T.IntegerType()),
-                                                   T.StructField("_mark", T.BooleanType())])
-        self.base = VersionedTable(spark, f"{self.path}/base", full)
-        self.deltas = VersionedTable(spark, f"{self.path}/delta", full)
-        self.cols = [f.name for f in schema.fields]
-
-    @staticmethod
-    def _name(n: int) -> str:
-        return f"v{n:06d}"
 
     def _tagged(self, rows: DataFrame, n: int) -> DataFrame:
         return rows.select(*self.cols).withColumn("_n", F.lit(n)).withColumn("_mark", F.lit(False))
@@ -223,9 +214,6 @@ class GroupReplaceLog:
         if self.base.current_version() is None:
             self.base.write(self._tagged(rows, 0), self._name(0))
 
-    def has_batch(self, n: int) -> bool:
-        return self.deltas.has_version(self._name(n))
-
     def replace(self, n: int, touched: DataFrame, rows: DataFrame) -> None:
         """Batch n's new rows for the groups in `touched` (one column named like the group)."""
         if self.has_batch(n):
@@ -235,13 +223,7 @@ class GroupReplaceLog:
         self.deltas.write(self._tagged(rows, n).unionByName(marks), self._name(n))
 
     def current(self, upto: int | None = None) -> DataFrame:
-        bases = [b for b in self.base.complete_versions() if upto is None or int(b[1:7]) <= upto]
-        start = int(bases[-1][1:7])
-        parts = self.base.read(bases[-1])
-        for d in self.deltas.complete_versions():
-            k = int(d[1:7])
-            if k > start and (upto is None or k <= upto):
-                parts = parts.unionByName(self.deltas.read(d))
+        parts = self.rows_upto(upto)
         latest = parts.groupBy(self.group).agg(F.max("_n").alias("_latest"))
         latest = latest.withColumnRenamed(self.group, "_g")
         kept = parts.join(latest, parts[self.group].eqNullSafe(latest["_g"]) & (parts["_n"] == latest["_latest"]))
@@ -250,3 +232,44 @@ class GroupReplaceLog:
     def compact(self, n: int) -> None:
         if not self.base.has_version(self._name(n)):
             self.base.write(self._tagged(self.current(n), n), self._name(n))
+
+
+class SumLog(DeltaLog):
+    """Running sums by key, kept current by signed differences.
+
+    What a changed row added before is subtracted, what it adds now is added, so a batch costs as much as
+    it changes.  Sums are of whole numbers, which doubles and longs add exactly in any order.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], count: str):
+        """schema: the keys and sums; a key is dropped when its sum `count` is 0."""
+        super().__init__(spark, path, schema, [])
+        self.keys, self.count = keys, count
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.cols if c not in self.keys]).select(*self.cols)
+
+    def initialise(self, sums: DataFrame) -> None:
+        if self.base.current_version() is None:
+            self.base.write(sums, self._name(0))
+
+    def change(self, n: int, before: DataFrame, after: DataFrame) -> None:
+        """Replace, as batch n, what some rows added to the sums (before) by what they add now (after)."""
+        if not self.has_batch(n):
+            minus = before.select(*self.keys, *[(-F.col(c)).alias(c) for c in self.cols if c not in self.keys])
+            sums = self._summed(minus.unionByName(after.select(*self.cols)))
+            self.deltas.write(sums.where(" or ".join(f"`{c}` <> 0" for c in self.cols if c not in self.keys)), self._name(n))
+
+    def changed_by(self, n: int) -> DataFrame:
+        """Differences that batch n made."""
+        return self.deltas.read(self._name(n))
+
+    def current(self, upto: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The sums as of batch `upto`; with `only`, of keys that match one of its rows."""
+        rows = self.rows_upto(upto)
+        rows = rows if only is None else semi_join_null_safe(rows, only)
+        return self._summed(rows).where(F.col(self.count) != 0)
+
+    def compact(self, n: int) -> None:
+        if not self.base.has_version(self._name(n)):
+            self.base.write(self.current(n), self._name(n))

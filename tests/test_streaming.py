@@ -1,5 +1,7 @@
 """Streams over landed page files: any batch split, restarts and replays give the batch result."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -8,8 +10,9 @@ from scoutbook import jobs, schemas
 from scoutbook.operators import flatten, versions
 from scoutbook.operators.ratings import solve_ratings
 from scoutbook.sources import tables
-from scoutbook.sources.store import GroupReplaceLog, UpsertLog
+from scoutbook.sources.store import UpsertLog
 from scoutbook.streaming import refresh
+from tests.builders import match_row, matches_df
 from tests.compare import data_dir
 
 COLS = schemas.columns(schemas.STORED_MATCHES)
@@ -76,6 +79,19 @@ def test_streaming_ratings_equal_batch_ratings(spark, sf):
     assert ((j.opr - j.opr_s).abs() < 1e-6).all() and ((j.ccwm - j.ccwm_s).abs() < 1e-6).all()
 
 
+def daily_scores(matches):
+    """The daily table from whole matches."""
+    played = matches.where("scored and red_score is not null and blue_score is not null")
+    return played.groupBy(F.to_date("started").alias("day")).agg(
+        F.count("*").alias("matches"), (F.sum(F.col("red_score") + F.col("blue_score")) / (2 * F.count("*"))).alias("mean"),
+        F.max(F.greatest("red_score", "blue_score")).alias("max"))
+
+
+def equal_ratings(got, want):
+    j = want.toPandas().merge(got.toPandas(), on=["event_id", "team_id"], how="outer", suffixes=("", "_s"), indicator=True)
+    return (j._merge == "both").all() and all(((j[c] - j[f"{c}_s"]).abs() < 1e-6).all() for c in ("opr", "ccwm", "dpr"))
+
+
 def test_derived_tables_over_many_batches_equal_batch_results(spark, scratch):
     root = data_dir("sf0.001")
     stored = tables.read_table(spark, root, "stored_matches")
@@ -84,10 +100,8 @@ def test_derived_tables_over_many_batches_equal_batch_results(spark, scratch):
     source = f"{landing}/part-*/*.parquet"
     _land(pages, landing, 4, [1, 2, 3, 4])
     log = UpsertLog(spark, f"{scratch}/table", schemas.STORED_MATCHES, by_updated=True)
-    ratings = refresh.RatingsMaintainer(
-        spark, GroupReplaceLog(spark, f"{scratch}/ratings", jobs.RATINGS_SCHEMA, "event_id"), compact_every=3)
-    daily = refresh.DailyScoresMaintainer(
-        spark, GroupReplaceLog(spark, f"{scratch}/daily", jobs.DAILY_SCHEMA, "day"), compact_every=3)
+    ratings = refresh.RatingsMaintainer(spark, scratch, compact_every=3)
+    daily = refresh.DailyScoresMaintainer(spark, scratch, compact_every=3)
     ratings.initialise(stored)
     daily.initialise(stored)
 
@@ -97,10 +111,44 @@ def test_derived_tables_over_many_batches_equal_batch_results(spark, scratch):
     refresh.run_upsert_stream(spark, source, "matches", stored, log, f"{scratch}/cp", max_files_per_trigger=1,
                               after_batch=both, compact_every=3)
     merged = versions.merge_by_id(stored, flatten.flatten_matches(pages), COLS, by_updated=True)
-    want = solve_ratings(merged).toPandas()
-    got = ratings.log.current().toPandas()
-    j = want.merge(got, on=["event_id", "team_id"], how="outer", suffixes=("", "_s"), indicator=True)
-    assert (j._merge == "both").all() and len(got) == len(want)
-    assert ((j.opr - j.opr_s).abs() < 1e-6).all()
-    assert _sorted(daily.log.current()) == _sorted(refresh.daily_scores(merged))
-    assert ratings.log.base.complete_versions() == ["v000000", "v000003"]
+    assert equal_ratings(ratings.current(), solve_ratings(merged))
+    assert _sorted(daily.current()) == _sorted(daily_scores(merged))
+    assert ratings.ratings.base.complete_versions() == ratings.terms.base.complete_versions() == ["v000000", "v000003"]
+
+
+def leave_unfinished(spark, table, n):
+    """What a write stopped midway leaves: a folder of the batch without marker, with some rows."""
+    path = f"{table.path}/v{n:06d}"
+    spark.createDataFrame([], table.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    assert not table.has_version(f"v{n:06d}")
+
+
+@pytest.mark.parametrize("which", ["deltas", "base"])
+def test_interrupted_writes_are_retried_and_replayed_without_loss(spark, scratch, which):
+    """Made-up matches: batch 1 corrects a score, moves a match to another event and day, and adds one."""
+    day = dt.datetime(2026, 4, 2, 9)
+    old = [match_row(1, [1, 2], [3, 4], 30, 20, started=day), match_row(2, [1, 3], [2, 4], 25, 40, started=day),
+           match_row(3, [1, 4], [2, 3], 10, 20, event=2, started=day)]
+    new = [match_row(1, [1, 2], [3, 4], 35, 20, started=day, updated_at=day),
+           match_row(3, [1, 4], [2, 3], 90, 20, event=3, started=day + dt.timedelta(days=1), updated_at=day),
+           match_row(4, [1, None], [2, 5], 50, 70, started=day, updated_at=day)]
+    stored = matches_df(spark, old)
+    landed = matches_df(spark, new).withColumns({"landed_at": F.lit(day), "page_id": F.lit(1), "position": F.lit(1)})
+    log = UpsertLog(spark, f"{scratch}/table", schemas.STORED_MATCHES, by_updated=True)
+    ratings, daily = (kind(spark, scratch, compact_every=2) for kind in (refresh.RatingsMaintainer, refresh.DailyScoresMaintainer))
+    logs = [log, ratings.ratings, ratings.terms, daily.sums]
+    for each in logs:
+        leave_unfinished(spark, getattr(each, which), 1 if which == "deltas" else 0)
+    log.initialise(stored)
+    ratings.initialise(stored)
+    daily.initialise(stored)
+    for n in (1, 1, 2, 2, 1):  # the retry, the same batch again, one that repeats its records, and late replays
+        log.append(n, landed)
+        ratings(log, n, landed)
+        daily(log, n, landed)
+        merged = versions.merge_by_id(stored, landed, COLS, by_updated=True)
+        assert _sorted(log.current()) == _sorted(merged)
+        assert equal_ratings(ratings.current(), solve_ratings(merged))
+        assert _sorted(daily.current()) == _sorted(daily_scores(merged))
+    assert all(len(each.deltas.complete_versions()) == 2 for each in logs)
+    assert ratings.current().where("event_id = 2").count() == 0
