@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 # ISO-8601 local date-time with a UTC offset ('Z', '+01:00', '-05:00'), optional fraction.
 ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# The rarer forms: no seconds, up to nine fraction digits, offsets like '+0100' and '+01'.
+ISO_RARE = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][XXX][XX][X]"
+ENDS_WITH_OFFSET = r"T.*(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def parse_instant(c: Column | str) -> Column:
     """ISO-8601 text with an offset to a UTC timestamp; absent or unreadable text gives null."""
-    return F.try_to_timestamp(F.col(c) if isinstance(c, str) else c, F.lit(ISO_WITH_OFFSET))
+    c = F.col(c) if isinstance(c, str) else c
+    rare = F.when(c.rlike(ENDS_WITH_OFFSET), F.try_to_timestamp(c, F.lit(ISO_RARE)))
+    return F.coalesce(F.try_to_timestamp(c, F.lit(ISO_WITH_OFFSET)), rare)
 
 
 def utc_days_crossed(start: Column, end: Column) -> Column:

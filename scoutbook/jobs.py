@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from scoutbook import schemas
 from scoutbook.functions.columns import event_label
-from scoutbook.operators import alliances, analysis, flatten, quality, reports, season, uncertainty, versions
+from scoutbook.operators import alliances, analysis, flatten, quality, reports, season, timeline, uncertainty, versions
 from scoutbook.operators.ratings import solve_ratings
-from scoutbook.plans import selection, sync
+from scoutbook.plans import checked_load, selection, sync
 from scoutbook.sources import tables
 from scoutbook.sources.store import UpsertLog, VersionedTable, new_run_folder
 from scoutbook.streaming import refresh
@@ -416,25 +416,15 @@ def team_rating_trend(spark, root):
 # ---- quality ----------------------------------------------------------------------------
 
 def page_validation(spark, root):
-    """Envelope checks of every landed page; failing pages written to a quarantine folder."""
-    folder = new_run_folder(spark, "page-quarantine")
-    out = None
-    for listing in LISTINGS:
-        pages = _pages(spark, root, listing)
-        checks = quality.page_checks(pages, listing)
-        _, bad = quality.split_valid_pages(pages)
-        bad.write.parquet(f"{folder}/{listing}")
-        out = checks if out is None else out.unionByName(checks)
-    return out
+    """Envelope checks of every landed page; failing pages are quarantined, the others merged into new tables."""
+    return checked_load.load_valid_pages(spark, _all_pages(spark, root), {k: _stored(spark, root, k) for k in LISTINGS},
+                                         new_run_folder(spark, "checked-pages"))
 
 
 def match_quality_quarantine(spark, root):
-    """Failed checks of landed match records, written to a quarantine folder."""
-    folder = new_run_folder(spark, "match-quarantine")
-    pages = _pages(spark, root, "matches")
-    failures = quality.match_record_failures(pages)
-    failures.write.parquet(folder)
-    return spark.read.parquet(folder)
+    """Failed checks of landed match records, which are quarantined; the others are merged into a new table."""
+    return checked_load.load_clean_matches(spark, _pages(spark, root, "matches"), _stored(spark, root, "matches"),
+                                           new_run_folder(spark, "checked-matches"))
 
 
 def duplicate_record_audit(spark, root):
@@ -485,6 +475,18 @@ def snapshot_as_of(spark, root):
     return versions.merge_by_id(stored, landed, MATCH_COLS, by_updated=True)
 
 
+def match_versions(spark, root):
+    """Every version of every match with the time span in which it was current."""
+    return timeline.match_versions(_stored(spark, root, "matches"), flatten.flatten_matches(_pages(spark, root, "matches")))
+
+
+def pre_match_form(spark, root):
+    """Each team's season record and latest official rank as known before each of its matches."""
+    matches = versions.merge_by_id(_stored(spark, root, "matches"), flatten.flatten_matches(_pages(spark, root, "matches")),
+                                   MATCH_COLS, by_updated=True)
+    return timeline.pre_match_form(matches, flatten.flatten_rankings(_pages(spark, root, "rankings")))
+
+
 def match_change_feed(spark, root):
     """Matches a merge would insert or change, with old and new scores."""
     from scoutbook.operators.history import change_feed

@@ -82,14 +82,18 @@ def match_record_columns(r) -> list:
     return cols
 
 
-def flatten_matches(pages: DataFrame) -> DataFrame:
-    """Match records with alliances pivoted to red/blue slot columns by colour and position."""
-    return explode_records(pages).select(
+def flatten_match_records(records: DataFrame) -> DataFrame:
+    """Exploded match records with alliances pivoted to red/blue slot columns by colour and position."""
+    return records.select(
         "page_id", F.col("position").cast("int").alias("position"), "landed_at",
         *match_record_columns(F.col("r")),
     )
 
 
+def flatten_matches(pages: DataFrame) -> DataFrame:
+    return flatten_match_records(explode_records(pages))
+
+
 def flatten_rankings(pages: DataFrame) -> DataFrame:
     r = F.col("r")
     return explode_records(pages).select(

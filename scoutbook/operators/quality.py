@@ -47,12 +47,13 @@ def split_valid_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())
 
 
-def match_record_failures(pages: DataFrame) -> DataFrame:
-    """One row per failed check per landed match record (page_id, position, match_id, reason)."""
+def match_record_reasons() -> Column:
+    """Reasons why an exploded match record r is malformed, as an array; empty when it passes every check."""
     r = F.col("r")
     al = r.alliances
     colors = F.transform(al, lambda a: a.color)
-    team_ids = F.flatten(F.transform(al, lambda a: F.transform(a.teams, lambda t: t.team.id)))
+    no_teams = F.array().cast("array<bigint>")
+    team_ids = F.flatten(F.transform(al, lambda a: F.coalesce(F.transform(a.teams, lambda t: t.team.id), no_teams)))
     non_null_ids = F.filter(team_ids, lambda x: x.isNotNull())
     scores = F.transform(al, lambda a: a.score)
     scored = r.scored
@@ -70,17 +71,18 @@ def match_record_failures(pages: DataFrame) -> DataFrame:
                                                       F.lit(False)), F.lit("unscored_nonzero")),
         F.when(parse_instant(r.scheduled).isNull() | parse_instant(r.updated_at).isNull(), F.lit("bad_time")),
     )
-    recs = explode_records(pages)
-    out = recs.select("page_id", F.col("position").cast("int").alias("position"),
-                      r.id.alias("match_id"), F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("reason"))
-    return out
+    return F.array_compact(checks)
+
+
+def match_record_failures(pages: DataFrame) -> DataFrame:
+    """One row per failed check per landed match record (page_id, position, match_id, reason)."""
+    return explode_records(pages).select("page_id", F.col("position").cast("int").alias("position"),
+                                         F.col("r.id").alias("match_id"), F.explode(match_record_reasons()).alias("reason"))
 
 
 def clean_match_records(pages: DataFrame) -> DataFrame:
     """Landed match records that pass every check, still nested, for the merge."""
-    bad = match_record_failures(pages).select("page_id", "position").distinct()
-    recs = explode_records(pages).withColumn("position", F.col("position").cast("int"))
-    return recs.join(bad, ["page_id", "position"], "left_anti")
+    return explode_records(pages).where(F.size(match_record_reasons()) == 0)
 
 
 def duplicate_record_audit(pages_by_listing: dict[str, DataFrame]) -> DataFrame:

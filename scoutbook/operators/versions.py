@@ -49,16 +49,17 @@ def _tag(df: DataFrame, src: int) -> DataFrame:
 
 
 def pick_current(versions: DataFrame, cols: list[str], by_updated: bool,
-                 keep_provenance: bool = False) -> DataFrame:
-    """One row per non-null id: the version with the greatest ordering key."""
-    value_cols = [c for c in cols if c != "id"]
+                 keep_provenance: bool = False, keys: list[str] | None = None) -> DataFrame:
+    """One row per non-null id (or combination of keys, id among them): the version with the greatest ordering key."""
+    keys = keys or ["id"]
+    value_cols = [c for c in cols if c not in keys]
     if keep_provenance:
         value_cols += ["_src", "landed_at", "page_id", "position"]
     versions = versions.withColumn("position", F.col("position").cast("int"))
     picked = (versions.where(F.col("id").isNotNull())
-              .groupBy("id")
+              .groupBy(*keys)
               .agg(F.max_by(F.struct(*value_cols), _order_key(by_updated)).alias("_w")))
-    return picked.select("id", *[F.col(f"_w.{c}").alias(c) for c in value_cols])
+    return picked.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in value_cols])
 
 
 def latest_landed(flat: DataFrame, cols: list[str], by_updated: bool = False) -> DataFrame:

@@ -1,10 +1,13 @@
 """Rating-based reports against plain pandas computations over the same ratings."""
 
+import collections
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from scoutbook import jobs
+from scoutbook.operators import reports
 from scoutbook.operators.ratings import solve_ratings
 from scoutbook.sources import tables
 from tests.compare import data_dir
@@ -170,3 +173,41 @@ def test_team_rating_history_brute_force(spark):
     for row in got.itertuples():
         p = want[(int(row.team_id), _k(row.event_id))]
         assert (p is None and pd.isna(row.prev_opr)) or abs(row.prev_opr - p) < 1e-9
+
+
+def test_comparison_series_rows(spark):
+    """Made-up standings: three points for each ranked team, with nulls kept."""
+    rows = [(1, 7, 70, "A - X", 2, 41.5, 30.0), (1, 8, None, None, None, None, 12.0)]
+    ranked = spark.createDataFrame(rows, "event_id long, team_id long, ranking_id long, team_name string, rank long, "
+                                         "average_points double, opr double")
+    got = {tuple(r) for r in reports.comparison_series(ranked).collect()}
+    assert got == {(1, "avg_points_vs_rank", 7, 70, "A - X", 41.5, 2.0, 41.5), (1, "avg_points_vs_opr", 7, 70, "A - X", 41.5, 30.0, 30.0),
+                   (1, "rank_vs_opr", 7, 70, "A - X", 2.0, 30.0, 30.0), (1, "avg_points_vs_rank", 8, None, None, None, None, None),
+                   (1, "avg_points_vs_opr", 8, None, None, None, 12.0, 12.0), (1, "rank_vs_opr", 8, None, None, None, 12.0, 12.0)}
+
+
+def test_standings_from_matches_equal_plain_python(spark):
+    root = data_dir("odd")
+    records = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for m in tables.read_table(spark, root, "stored_matches").collect():
+        if m["round"] != 2 or not m["scored"] or m["red_score"] is None or m["blue_score"] is None:
+            continue
+        for a, b in (("red", "blue"), ("blue", "red")):
+            own, other = m[f"{a}_score"], m[f"{b}_score"]
+            for team in {m[f"{a}_0_id"], m[f"{a}_1_id"]} - {None}:
+                record = records[m["event_id"], m["division_id"], team]
+                record[0 if own > other else 1 if own < other else 2] += 1
+                record[3] += own
+    places = collections.defaultdict(list)
+    for (event, division, team), (wins, _, ties, points) in records.items():
+        places[event, division].append((-2 * wins - ties, -points, team))
+    rank = {(*g, t): k + 1 for g, order in places.items() for k, (_, _, t) in enumerate(sorted(order))}
+    official = {(r["event_id"], r["division_id"], r["team_id"]): (r["wins"], r["losses"], r["ties"])
+                for r in tables.read_table(spark, root, "stored_rankings").collect()}
+    got = jobs.standings_from_matches(spark, root).collect()
+    assert {(r["event_id"], r["division_id"], r["team_id"]) for r in got} == set(records)
+    for r in got:
+        key = (r["event_id"], r["division_id"], r["team_id"])
+        assert [r["wins"], r["losses"], r["ties"], r["points"]] == records[key] and r["computed_rank"] == rank[key]
+        if None not in key and None not in official.get(key, (None,)):
+            assert r["record_agrees"] == (tuple(records[key][:3]) == official[key])

@@ -1,9 +1,12 @@
 import pandas as pd
+from pyspark.sql import functions as F
 
 from scoutbook import jobs
+from scoutbook.functions.columns import parse_instant
 from scoutbook.operators import quality
+from scoutbook.plans import checked_load
 from scoutbook.sources import tables
-from tests.builders import at, match_record, page, pages_df
+from tests.builders import at, match_record, match_row, matches_df, page, pages_df
 from tests.compare import data_dir
 
 
@@ -163,3 +166,33 @@ def test_page_validation_brute_force_on_odd(spark):
             ]
             assert g.loc[p.page_id, "ok"] == all(ok(c) for c in checks)
             assert g.loc[p.page_id, "n_records"] == n
+
+
+def test_only_sound_pages_and_records_are_loaded(spark, scratch):
+    """Made-up pages: one repeats an id, and one record of the sound page lacks a team."""
+    fine, torn = match_record(1, [("red", 5, [1, 2]), ("blue", 3, [3, 4])]), match_record(2, [("red", 5, [1, None]), ("blue", 3, [3, 4])])
+    pages = pages_df(spark, "matches", [page(1, [fine, torn], at(1)), page(2, [match_record(3, []), match_record(3, [])], at(1))])
+    stored = matches_df(spark, [match_row(9, [1, 2], [3, 4], 1, 2)])
+    checks = checked_load.load_valid_pages(spark, {"matches": pages}, {"matches": stored}, f"{scratch}/pages")
+    assert {(r["page_id"], r["ok"]) for r in checks.collect()} == {(1, True), (2, False)}
+    assert {r["page_id"] for r in spark.read.parquet(f"{scratch}/pages/quarantine/matches").collect()} == {2}
+    assert {r["id"] for r in checked_load.loaded_table(spark, f"{scratch}/pages", "matches").read().collect()} == {1, 2, 9}
+    failures = checked_load.load_clean_matches(spark, pages, stored, f"{scratch}/records")
+    assert {(r["page_id"], r["position"]) for r in failures.collect()} == {(1, 1), (2, 0), (2, 1)}
+    assert {r["id"] for r in checked_load.loaded_table(spark, f"{scratch}/records", "matches").read().collect()} == {1, 9}
+
+
+def test_an_alliance_without_team_list_hides_no_other_fault(spark):
+    torn = match_record(1, [("red", 5, []), ("blue", 3, [7, 7])])
+    torn["alliances"][0]["teams"] = None
+    found = quality.match_record_failures(pages_df(spark, "matches", [page(1, [torn], at(1))])).collect()
+    assert {r["reason"] for r in found} == {"team_count", "repeated_team"}
+
+
+def test_all_iso_times_with_an_offset_are_read(spark):
+    same = ["2026-04-01T09:30:00-05:00", "2026-04-01T14:30Z", "2026-04-01T15:30:00+0100", "2026-04-01T15:30+01",
+            "2026-04-01T14:30:00.000000000Z", "2026-04-01T14:30:00.0+00:00"]
+    odd = ["2026-04-01T14:30:00", "2026-04-01T14:30", "2026-04-01", "2026-13-01T14:30Z", "soon", "", None, "14:30Z"]
+    times = spark.createDataFrame([(t,) for t in same + odd], "t string").select(F.unix_micros(parse_instant("t")).alias("m"))
+    found = [r["m"] for r in times.collect()]
+    assert set(found[:len(same)]) == {1_775_053_800_000_000} and set(found[len(same):]) == {None}

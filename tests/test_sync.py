@@ -69,3 +69,22 @@ def test_incremental_sync_rerun_changes_nothing(spark, scratch):
         a = sorted(map(tuple, state[k].collect()), key=str)
         b = sorted(map(tuple, state2[k].collect()), key=str)
         assert a == b
+
+
+def test_incremental_sync_counts_equal_plain_python(spark):
+    from scoutbook import jobs
+    from scoutbook.operators import flatten
+    from scoutbook.sources import tables
+    from tests.compare import data_dir
+    root = data_dir("sf0.001")
+    got = {r["table_name"]: (r["rows"], r["inserted"], r["replaced"]) for r in jobs.incremental_sync(spark, root).collect()}
+    stored = {k: {r["id"] for r in tables.read_table(spark, root, f"stored_{k}").collect()} for k in got}
+    landed = {k: flatten.FLATTENERS[k](tables.read_pages(spark, root, k)).collect() for k in ("matches", "rankings")}
+    plan = {(r["table_name"], r["event_id"]) for r in jobs.sync_plan(spark, root).collect()}
+    new = {k: {r["id"] for r in landed[k] if (k, r["event_id"]) in plan and r["division_id"] == 1} for k in landed}
+    new |= {"events": {r["id"] for r in jobs.events_in_region_since(spark, root).collect()},
+            "teams": {r["id"] for r in jobs.teams_for_events(spark, root).collect()}}
+    if not jobs.dimension_sync_check(spark, root).first()["sync"]:
+        new |= {"events": set(), "teams": set()}
+    assert any(new.values())
+    assert got == {k: (len(old | new[k]), len(new[k] - old), len(new[k] & old)) for k, old in stored.items()}
