@@ -12,8 +12,9 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +25,24 @@ from scoutbook.llm.boosting import BoostedTrees
 #: Pages composed for fitting.
 TRAINING_PAGES = 800
 
-TOKENS = re.compile(r"<!--.*?(?:-->|$)|<![^>]*(?:>|$)|<\?[^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|$)|[^<]+|<", re.S)
+#: A quote opens a value only after "="; elsewhere it is part of a name.
+TOKENS = re.compile(r"<!--.*?(?:-->|$)|<![^>]*(?:>|$)|<\?[^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*)(?:>|$)|[^<]+|<", re.S)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text of the page, and those whose content is not markup.
 HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button title".split())
 RAW = frozenset("script style textarea title".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
-                   "span strike strong sub sup time tt u var wbr "
-                   # formulas
-                   "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
-                   "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr mlabeledtr munder munderover none "
-                   "semantics annotation annotation-xml".split())
+RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*(?:>|$)", re.I) for tag in RAW}
+#: Elements that may stand in a page's head; anything else begins the body.
+HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 #: Start tags that end an open element of the same kind.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
-ENDS_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
-                   "section table ul".split())
+ENDS_P = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 "
+                   "h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split())
+#: Elements that stand on lines of their own; all others, unknown ones too, run on in their sentence.
+BLOCKS = ENDS_P | HIDDEN | set("body caption col colgroup dd dt embed frame frameset input legend li link meta optgroup option param "
+                               "source tbody td tfoot th thead tr track".split())
 #: Tags told apart, and word parts of class, id and role that hint at a part's purpose.
 TAGS = ("nav", "header", "footer", "aside", "form", "article", "main", "section", "div", "p", "ul", "table", "body")
 HINTS = (r"nav|menu|breadcrumb|pagination|pager|toolbar|tabs", r"header|masthead|banner|topbar|branding", r"foot|copyright|legal|colophon",
@@ -66,10 +68,60 @@ class Node:
         self.depth = parent.depth + 1 if parent else 0
 
 
+class OpenElements:
+    """The elements open at a place of the page, with counts that tell at once whether an end tag has one to end."""
+
+    def __init__(self, root: Node):
+        self.at = root
+        self.blocks = [root]
+        self.open_blocks: Counter[str] = Counter()
+        self.open_inline: list[Counter[str]] = [Counter()]  # within each open block
+
+    def enter(self, node: Node) -> None:
+        self.at = node
+        if node.tag in BLOCKS:
+            self.blocks.append(node)
+            self.open_blocks[node.tag] += 1
+            self.open_inline.append(Counter())
+        else:
+            self.open_inline[-1][node.tag] += 1
+
+    def leave(self, tag: str) -> None:
+        """End the innermost open element of that tag and all that it holds."""
+        while True:
+            node = self.at
+            if node.tag in BLOCKS:
+                self.blocks.pop()
+                self.open_blocks[node.tag] -= 1
+                self.open_inline.pop()
+            else:
+                self.open_inline[-1][node.tag] -= 1
+            self.at = node.parent
+            if node.tag == tag:
+                return
+
+    def end(self, tag: str) -> None:
+        """An end tag; it counts only if its element is open, and for inline ones in the same block."""
+        if (self.open_blocks if tag in BLOCKS else self.open_inline[-1])[tag]:
+            self.leave(tag)
+
+    def make_room(self, tag: str) -> None:
+        """End elements that a start tag ends without an end tag."""
+        if self.blocks[-1].tag == "head" and tag not in HEAD:
+            self.leave("head")
+        ended = ENDS.get(tag, set()) | ({"p"} if tag in ENDS_P else set())
+        if ended:
+            block = self.blocks[-1]
+            if block.tag == "p" and "p" not in ended:
+                block = self.blocks[-2]
+            if block.tag in ended:
+                self.leave(block.tag)
+
+
 def parse(page: str) -> list[Node]:
     """Elements of a page in page order, the root first; unclosed and misplaced tags are put right."""
     root = Node("body", "", None)
-    nodes, at, position = [root], root, 0
+    nodes, here, position = [root], OpenElements(root), 0
     while position < len(page):
         found = TOKENS.match(page, position)
         position = found.end()
@@ -77,44 +129,32 @@ def parse(page: str) -> list[Node]:
         if tag is None:
             text = found[0]
             if text[0] != "<" or text == "<":
-                at.parts.append(text)
+                if here.at.tag == "head" and text.strip():
+                    here.leave("head")
+                here.at.parts.append(text)
             continue
         tag = tag.lower()
         if tag in ("html", "body"):
+            if tag == "body":
+                here.end("head")
             continue
         if closing:
-            node = at
-            while node.parent and node.tag != tag:
-                node = node.parent
-            if node.parent and not (tag in INLINE and any(n.tag not in INLINE for n in open_within(at, node))):
-                at = node.parent
+            here.end(tag)
             continue
-        ended = ENDS.get(tag, set()) | ({"p"} if tag in ENDS_P else set())
-        if ended:
-            node = at
-            while node.parent and node.tag not in ended and (node.tag in INLINE or node.tag == "p"):
-                node = node.parent
-            if node.tag in ended and node.parent:
-                at = node.parent
+        here.make_room(tag)
         marks = " ".join(a or b or c for a, b, c in MARKS.findall(rest)) if "=" in rest else ""
-        node = Node(tag, marks, at)
-        at.children.append(node)
-        at.parts.append(node)
+        node = Node(tag, marks, here.at)
+        here.at.children.append(node)
+        here.at.parts.append(node)
         nodes.append(node)
         if tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*(?:>|$)", re.I).search(page, position)
+            end = RAW_ENDS[tag].search(page, position)
             position = end.end() if end else len(page)
         elif tag not in VOID and not rest.endswith("/"):
-            at = node
+            here.enter(node)
     return nodes
 
 
-def open_within(node: Node, outer: Node) -> Iterator[Node]:
-    while node is not outer:
-        yield node
-        node = node.parent
-
-
 def features(nodes: list[Node]) -> list[tuple[float, ...]]:
     """A row for every node, in the same order."""
     for node in reversed(nodes):  # children come after their parents
@@ -149,13 +189,13 @@ def features(nodes: list[Node]) -> list[tuple[float, ...]]:
     return rows
 
 
-@cache
+@lru_cache(1 << 16)
 def _joined(above: tuple[bool, ...], hints: tuple[bool, ...], article: bool) -> tuple[bool, ...]:
     """Hints of all elements that hold a node, and whether one is an article or main element."""
     return (*map(max, above, hints), above[-1] or article)
 
 
-@cache
+@lru_cache(1 << 16)
 def _hints(marks: str) -> tuple[bool, ...]:
     return tuple(p.search(marks) is not None for p in HINT_PATTERNS) if marks else (False,) * len(HINTS)
 
@@ -167,7 +207,7 @@ def left_out(nodes: list[Node], odds: np.ndarray) -> list[bool]:
     """
     number = {id(n): k for k, n in enumerate(nodes)}
     above = [number.get(id(n.parent), 0) for n in nodes]
-    blocks = np.array([n.tag not in INLINE for n in nodes])
+    blocks = np.array([n.tag in BLOCKS for n in nodes])
     drop = (-np.logaddexp(0, -odds) * blocks).tolist()
     keep = (-np.logaddexp(0, odds) * blocks).tolist()
     for k in range(len(nodes) - 1, 0, -1):
@@ -196,7 +236,7 @@ def kept_text(nodes: list[Node], out: list[bool]) -> str:
     stack: list[tuple[Node, int]] = [(nodes[0], 0)]
     while stack:
         node, k = stack.pop()
-        block = node.tag not in INLINE
+        block = node.tag in BLOCKS
         if k == 0 and block:
             blocks.append([])
         while k < len(node.parts) and type(node.parts[k]) is str:
@@ -209,7 +249,7 @@ def kept_text(nodes: list[Node], out: list[bool]) -> str:
                 blocks[-1].append(" ")
             elif id(child) not in gone:
                 stack.append((child, 0))
-            elif child.tag not in INLINE:
+            elif child.tag in BLOCKS:
                 blocks.append([])
         elif block:
             blocks.append([])
@@ -256,6 +296,8 @@ def training_page(pick: random.Random) -> str:
         return f'<{(t := pick.choice(["div", "section"]))} {pick.choice(["id", "class"])}="{pick.choice(["comments", "disqus", "discussion", "comment-list"])}" data-out>{body}</{t}>'
 
     body = f"<h1>{words(2, 12)}</h1>" + paragraphs(*pick.choice([(1, 14), (1, 14), (0, 2)]))
+    if pick.random() < 0.15:  # hardly any article, but it is all there is
+        body = f"<h1>{words(1, 4)}</h1>" + pick.choice(["<p>{}</p>", "<p>{}", "<p><b>{}<br>", "<p><b>{}</b></p>"]).format(words(1, 6))
     if pick.random() < 0.3:
         body += pick.choice(extras[3:] + [comments])() + paragraphs(0, 5)
     tag = pick.choice(["article"] * 4 + ["main", "main", "div", "div", "section"])
@@ -278,7 +320,7 @@ def labelled_nodes(page: str) -> tuple[np.ndarray, np.ndarray]:
     number = {id(n): k for k, n in enumerate(nodes)}
     for k in range(1, len(nodes)):
         out[k] = out[k] or out[number[id(nodes[k].parent)]]
-    blocks = np.array([n.tag not in INLINE for n in nodes])
+    blocks = np.array([n.tag in BLOCKS for n in nodes])
     return np.array(features(nodes), float)[blocks], np.array(out, float)[blocks]
 
 

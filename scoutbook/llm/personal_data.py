@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,10 @@ from pyspark.sql import DataFrame
 from scoutbook.llm.boosting import BoostedTrees
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An e-mail address is a run of the first characters, "@", and a domain.
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -52,11 +56,48 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost addresses that don't overlap, found from each "@" so that long runs of letters are read once."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        start = free + len(before.rstrip(MAILBOX))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+
+
+class Covered:
+    """Spans of a text, to ask whether others overlap them without comparing each with each."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        spans = sorted(spans)
+        self.starts = [a for a, _ in spans]
+        self.ends = list(accumulate((b for _, b in spans), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        k = bisect_left(self.starts, end)
+        return k > 0 and self.ends[k - 1] > start
+
+    def reaches_past(self, start: int, end: int) -> bool:
+        """Whether a span begins before start and goes on to end or further."""
+        k = bisect_left(self.starts, start)
+        return k > 0 and self.ends[k - 1] >= end
+
+    def add(self, start: int, end: int) -> None:
+        """Add a span that overlaps no other."""
+        k = bisect_left(self.starts, start)
+        self.starts.insert(k, start)
+        self.ends.insert(k, end)
+
+
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """Well-formed personal data: (start, kind number, end); matches of one kind do not overlap."""
     spans = []
     if "@" in text:
-        spans += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+        spans += [(a, 0, b) for a, b in email_spans(text)]
     if DIGIT.search(text):
         spans += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(int(p[-4:]) <= 255 and not p[:-4].strip("0") for p in m[0].split("."))]
         for m in CARD.finditer(text):
@@ -79,8 +120,8 @@ def candidates(text: str) -> list[tuple[int, int]]:
             for m in ABROAD.finditer(text):  # its end is unclear, so every group may be the last
                 ends = [m.start() + g.end() for g in re.finditer(r"[0-9]+(?= |$)", m[0][:32])]
                 phones += [(m.start(), b) for b in ends if 9 <= len(DIGIT.findall(text[m.start():b])) <= 15]
-        whole = [(a, b) for a, b in phones if text[a] == "+"]
-        found = [(a, b) for a, b in dict.fromkeys(found + phones) if not any(s < a and b <= e for s, e in whole)]
+        whole = Covered([(a, b) for a, b in phones if text[a] == "+"])
+        found = [(a, b) for a, b in dict.fromkeys(found + phones) if not whole.reaches_past(a, b)]
     if SPELLED_SIGN.search(text) and re.search(r"dot|\.[A-Za-z]", text, re.I):
         found += [m.span() for m in SPELLED.finditer(text)]
     return found
@@ -156,8 +197,9 @@ def fit_judges(seed: int = 1) -> dict[int, tuple[BoostedTrees, float]]:
 def added_spans(texts: list[str], strict: list[list[tuple[int, int, int]]],
                 judges: dict[int, tuple[BoostedTrees, float]]) -> list[list[tuple[int, int, int]]]:
     """Further spans of each text that the judges accept; the surest wins where spans overlap."""
-    proposed = [(i, a, b) for i, text in enumerate(texts) for a, b in candidates(text)
-                if not any(s < b and a < e for s, _, e in strict[i])]
+    sure = [Covered([(a, b) for a, _, b in spans]) for spans in strict]
+    proposed = [(i, a, b) for i, text in enumerate(texts) for a, b in candidates(text) if not sure[i].overlaps(a, b)]
+    taken = [Covered([]) for _ in texts]
     added: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     if proposed:
         rows = np.array([features(texts[i], a, b) for i, a, b in proposed], float)
@@ -166,7 +208,8 @@ def added_spans(texts: list[str], strict: list[list[tuple[int, int, int]]],
             odds = trees.score(rows)
             scored += [(-odds[k], kind, *proposed[k]) for k in np.flatnonzero(odds >= least)]
         for _, kind, i, a, b in sorted(scored):
-            if not any(s < b and a < e for s, _, e in added[i]):
+            if not taken[i].overlaps(a, b):
+                taken[i].add(a, b)
                 added[i].append((a, kind, b))
     return added
 

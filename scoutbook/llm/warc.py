@@ -12,6 +12,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -26,14 +27,14 @@ SAMPLE_RECORDS, SAMPLE_BYTES, DICTIONARY_BYTES = 1000, 8192, 65536
 LEVEL = 3
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """A response record, or a revisit of another page's response without the payload."""
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """A response record, or a revisit of another page's response without the payload; date: when it was archived."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "")
     fields = [("WARC-Type", "response" if refers_to is None else "revisit"),
-              ("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}>"), ("WARC-Target-URI", target),
+              ("WARC-Date", date), ("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}>"), ("WARC-Target-URI", target),
               ("WARC-Payload-Digest", f"sha1:{digest}"), ("Content-Type", "application/http; msgtype=response")]
     if refers_to is not None:
         fields += [("WARC-Refers-To", f"<urn:page:{refers_to}>"),
@@ -56,16 +57,36 @@ def parse_record(raw: bytes) -> dict:
             "payload": payload if fields["WARC-Type"] == "response" else None}
 
 
-def build_dictionary(pages: DataFrame) -> bytes:
+def compressed(raw: bytes, data: zstandard.ZstdCompressionDict) -> bytes:
+    """A frame of raw that does not hold the separator.
+
+    Where raw itself holds it, a block ends amid it, so that its bytes never stand together; should they
+    arise by chance, another level packs them differently.
+    """
+    separator = SEPARATOR.encode()
+    for level in range(LEVEL, LEVEL + 10):
+        packer = zstandard.ZstdCompressor(level=level, dict_data=data).compressobj(size=len(raw))
+        frame, start = b"", 0
+        for found in re.finditer(re.escape(separator), raw):
+            middle = found.start() + len(separator) // 2
+            frame += packer.compress(raw[start:middle]) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            start = middle
+        frame += packer.compress(raw[start:]) + packer.flush()
+        if separator not in frame:
+            return frame
+    raise ValueError("a record's compressed form holds the separator at every level")
+
+
+def build_dictionary(pages: DataFrame, date: str) -> bytes:
     """Dictionary from the records of at most SAMPLE_RECORDS pages, chosen by a hash of their id."""
     share = SAMPLE_RECORDS / max(1, pages.count())
     chosen = (pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
               .select("page_id", "url", F.substring("html", 1, SAMPLE_BYTES).alias("html")).limit(SAMPLE_RECORDS).collect())
-    records = [record(r["page_id"], r["url"], (r["html"] or "").encode(), None) for r in chosen]
+    records = [record(r["page_id"], r["url"], (r["html"] or "").encode(), None, date) for r in chosen]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
     except zstandard.ZstdError:  # too few records to train on: their bytes serve as they are
-        return b"".join(records)[:DICTIONARY_BYTES] or record(None, None, b"", None)
+        return b"".join(records)[:DICTIONARY_BYTES] or record(None, None, b"", None, date)
 
 
 def write_archive(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
@@ -77,7 +98,8 @@ def write_archive(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
     without page_id revisit the smallest.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    dictionary = build_dictionary(pages)
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    dictionary = build_dictionary(pages, date)
     digests = pages.where(F.octet_length("html") >= revisit_from).select("page_id", F.unhex(F.sha1("html")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = (digests.join(first, "digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
@@ -87,15 +109,15 @@ def write_archive(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = zstandard.ZstdCompressionDict(dictionary)
-        packers = [zstandard.ZstdCompressor(level=level, dict_data=data) for level in (LEVEL, LEVEL + 1, LEVEL + 2)]
+        usual = zstandard.ZstdCompressor(level=LEVEL, dict_data=data)
         head = [DICTIONARY_MAGIC + len(dictionary).to_bytes(4, "little") + dictionary]
         for batch in batches:
             for i in range(0, len(batch), 256):
                 frames = head
                 for row in batch.slice(i, 256).to_pylist():
-                    raw = record(row["page_id"], row["url"], row["html"].encode(), row["refers_to"])
-                    packed = (p.compress(raw) for p in packers)  # a frame must not hold the separator by chance
-                    frames = [*frames, next(f for f in packed if SEPARATOR.encode() not in f)]
+                    raw = record(row["page_id"], row["url"], row["html"].encode(), row["refers_to"], date)
+                    frame = usual.compress(raw)
+                    frames = [*frames, frame if SEPARATOR.encode() not in frame else compressed(raw, data)]
                 yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["value"])
                 head = []
 

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -214,6 +215,37 @@ def test_personal_data_strict_and_added(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def plain_strict_spans(text):
+    """Well-formed personal data by the plain patterns."""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [(m.start(), 1, m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+              if all(int(part) <= 255 for part in m[0].split("."))]
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = [int(c) for c in m[0] if c.isdigit()][::-1]
+        if 12 <= len(digits) <= 19 and sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0:
+            found.append((m.start(), 2, m.end()))
+    found += [(m.start(), 3, m.end()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
+    return sorted(found)
+
+
+def test_strict_spans_equal_the_plain_patterns_on_random_texts():
+    pick = random.Random(8)
+    pieces = ["@", ".", "-", " ", "+", "(", ")", "é", "a", "b.c", "x@y.de", "1", "25", "256", "0", "10.0.0.1", "4111 1111 1111 1111", "+1 202", "\n", "@@", "٣"]
+    for _ in range(20_000):
+        text = "".join(pick.choices(pieces, k=pick.randint(1, 14)))
+        assert personal_data.strict_spans(text) == plain_strict_spans(text), text
+
+
+@pytest.mark.parametrize("text", ["7" * 10**6, "a" * 10**6 + "@ b@", "1." * 500_000, "a@" * 300_000, "+1 " * 300_000, "call 202-555-0143, " * 20_000,
+                                  "10.0.0.1 " * 50_000], ids=len)
+def test_long_runs_are_read_in_proportion_to_their_length(text):
+    # Made-up numbers for the test.
+    judges = personal_data.fit_judges()
+    start = time.process_time()
+    personal_data.added_spans([text], [personal_data.strict_spans(text)], judges)
+    assert time.process_time() - start < 20
+
+
 def test_numbers_side_by_side_are_found_one_by_one():
     # Made-up numbers for the test.
     expected = {"call +1 (843) 555-7672 170.106.47.218 now": [("phone", "+1 (843) 555-7672")],
