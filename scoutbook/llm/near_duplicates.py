@@ -8,7 +8,9 @@ counted over the whole corpus.
 
 Work never grows with pairs of copies: documents with equal sets are one class, and documents
 sharing prefix shingles meet in groups around one of them.  A group is compared in blocks by matrix
-products inside tasks, which return only links that connect parts of it.
+products inside tasks, which return only links that connect parts of it.  Blocks first meet the one
+document their group is around, which links most near copies; then only documents that are still
+apart from the group's largest part meet the other blocks.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutbook.llm.tables import materialise, maybe_in
@@ -33,8 +35,8 @@ COUNTERS = 1 << 20
 SHINGLES_A_MATCH, MOST_MATCHES = 16, 32
 #: Cost of verifying a pair against reading a posting.
 VERIFY_COST = 4.0
-#: Documents of a group compared at once are at most about twice this number.
-BLOCK = 192
+#: Documents of a group compared at once are at most about twice this number, with about twice so many shingles.
+BLOCK, BLOCK_SHINGLES = 192, 4_000_000
 #: Shingle columns multiplied at once.
 COLUMNS = 4096
 
@@ -112,7 +114,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int
     space, with A-Z as a-z.  Two documents link when their sets of distinct shingles have at least
     `percent` of their union in common; a text of fewer words is one shingle, one without words or
     a null text links with nothing.  component_id is the smallest doc_id reachable over links.  Rows
-    that share a doc_id count as one document; one without doc_id gets its copies' component or null.
+    that share a doc_id count as one document, which links by any of their texts; one without doc_id gets its copies' component or null.
     """
     documents = documents.select("doc_id", "text")
     frequencies = shingle_frequencies(documents, width)
@@ -152,9 +154,13 @@ def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int
     # A similar document has at least `percent` of this one's size, and so demands its share of the matches.
     least = F.ceil(F.col("n_shingles") * percent / (100 * SHINGLES_A_MATCH))
     able = (meetings.groupBy("doc_id").agg(F.sum("matches").alias("matches"))
-            .join(sets.select("doc_id", "n_shingles"), "doc_id").where(F.col("matches") >= least).select("doc_id").distinct())
-    members = meetings.join(able, "doc_id", "left_semi").select("centre", "doc_id")
-    links = group_links(documents, members, frequencies, width, percent)
+            .join(sets.select("doc_id", "n_shingles"), "doc_id").where(F.col("matches") >= least)
+            .groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")))
+    members = meetings.join(able, "doc_id").select("centre", "doc_id", "n_shingles")
+    # A doc_id with several texts connects the classes that these belong to.
+    several = sets.where("n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    texts = sets.join(several, "doc_id", "left_semi").join(classes, same).select(F.col("doc_id").alias("src"), F.col("first_id").alias("dst"))
+    links = group_links(documents, members, frequencies, width, percent).union(texts)
     labels = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")), links)
     named = (classes.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select(*[F.col(c).alias(f"_{c}") for c in same], F.coalesce("label", "first_id").alias("component_id")))
@@ -163,32 +169,64 @@ def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def blocks_for(documents: Column, shingles: Column) -> Column:
+    """Blocks into which so many documents with so many shingles are dealt."""
+    return F.greatest(F.ceil(documents / BLOCK), F.ceil(shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def dealt_by(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+
+
 def group_links(documents: DataFrame, members: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Links (src, dst) that connect all similar documents of every group (centre, doc_id).
+    """Links (src, dst) that connect all similar documents of every group (centre, doc_id, n_shingles).
 
-    A group above BLOCK documents is dealt into blocks by a hash of the id, and every two blocks
-    meet in a task of their own.
+    A group is dealt into blocks by a hash of the id.  Each block is compared with itself and the centre in
+    a task of its own.  Of a group that is not one connected part then, the documents outside its largest
+    part are compared with all others; a group of near copies is done after one reading.
     """
     members = materialise(members, "shingle-members")
-    sizes = (members.groupBy("centre").agg(F.count("*").alias("n")).where("n > 1")
-             .select("centre", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    dealt = (members.join(sizes.hint("shuffle_hash"), "centre")
-             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .select("doc_id", "centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    wanted = members.join(sizes, "centre", "left_semi").select("doc_id").distinct()
-    texts = (maybe_in(documents.where("doc_id is not null"), "doc_id", wanted)
-             .join(wanted.hint("shuffle_hash"), "doc_id", "left_semi"))
-    placed = texts.join(dealt.hint("shuffle_hash"), "doc_id")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("doc_id")
+        group = group.drop_duplicates(["doc_id", "text"])
         a, b = linked(pa.array(group["text"], pa.large_string()), frequencies, width, percent)
         ids = group["doc_id"].to_numpy()
         return pd.DataFrame({"src": ids[a], "dst": ids[b]})
 
-    return materialise(placed.groupBy("centre", "low", "high").applyInPandas(link, "src long, dst long").distinct(),
-                       "shingle-links")
+    def compare(dealt: DataFrame) -> DataFrame:
+        """Links within every (centre, low, high) of dealt."""
+        dealt = dealt.select("doc_id", "centre", "low", "high")
+        wanted = dealt.select("doc_id").distinct()
+        texts = (maybe_in(documents.where("doc_id is not null"), "doc_id", wanted)
+                 .join(wanted.hint("shuffle_hash"), "doc_id", "left_semi"))
+        placed = texts.join(dealt.hint("shuffle_hash"), "doc_id")
+        return materialise(placed.groupBy("centre", "low", "high").applyInPandas(link, "src long, dst long")
+                           .where("src <> dst").distinct(), "shingle-links")
+
+    sizes = (members.groupBy("centre").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")).where("n > 1")
+             .select("centre", blocks_for(F.col("n"), F.col("shingles")).alias("blocks")))
+    everywhere = F.when(F.col("doc_id") == F.col("centre"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    first = compare(members.join(sizes.hint("shuffle_hash"), "centre")
+                    .withColumn("low", F.explode(F.coalesce(everywhere, F.array(dealt_by(F.col("blocks")))))).withColumn("high", F.col("low")))
+
+    large = members.join(sizes.where("blocks > 1"), "centre", "left_semi")
+    parts = connected_components(first.select(F.col("src").alias("node")).union(first.select("dst")), first)
+    labelled = materialise(large.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                           .withColumn("label", F.coalesce("label", "doc_id")), "shingle-parts")
+    shares = labelled.groupBy("centre", "label").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    apart = (shares.groupBy("centre").agg(F.max(F.struct("n", "shingles", "label")).alias("main"), F.sum("n").alias("n"),
+                                          F.sum("shingles").alias("shingles"))
+             .where(F.col("n") > F.col("main.n"))
+             .select("centre", F.col("main.label").alias("main"), blocks_for(F.col("main.n"), F.col("main.shingles")).alias("inner"),
+                     blocks_for(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("outer")))
+    # Blocks 0 to outer - 1 hold the documents outside the largest part, and meet all blocks; the others meet only them.
+    outside = F.col("label") != F.col("main")
+    met = F.when(outside, F.col("inner") + F.col("outer")).otherwise(F.col("outer"))
+    second = (labelled.join(apart.hint("shuffle_hash"), "centre")
+              .withColumn("block", F.when(outside, dealt_by(F.col("outer"))).otherwise(F.col("outer") + dealt_by(F.col("inner"))))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    return first.union(compare(second))
 
 
 def linked(texts: pa.Array, frequencies: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:

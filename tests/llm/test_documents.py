@@ -78,6 +78,31 @@ def test_near_duplicates_equal_all_pairs(documents, texts, empty, monkeypatch):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_of_many_copies_apart_and_together(spark, monkeypatch):
+    """Made-up texts: two families of edited copies with a common passage, lone texts with it, and an id with two texts."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    pick = random.Random(12)
+    passage = sentence(pick, 30)
+    families = [sentence(pick, 150) for _ in range(2)]
+    rows = []
+    for k in range(120):
+        words = (passage + " " + families[k % 2]).split() if k < 90 else (passage + " " + sentence(pick, 25)).split()
+        for _ in range(pick.randint(0, 5)):
+            words[pick.randrange(len(words))] = "changed"
+        rows.append((k, " ".join(words)))
+    rows += [(500, families[0]), (500, lone := sentence(pick, 40)), (501, lone)]
+    sets = [(i, shingles(t)) for i, t in rows]
+    label = {i: i for i, _ in rows}
+    for _ in range(20):
+        for i, a in sets:
+            for j, b in sets:
+                if 4 * len(a & b) >= 3 * len(a | b):
+                    label[i] = label[j] = min(label[i], label[j])
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == set(label.items())
+    assert label[501] == label[0] and len(set(label.values())) > 10
+
+
 def test_line_dedup_equals_plain_python(spark, documents, texts, empty):
     def key(line):
         return "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(" \t\n\x0b\f\r"))
