@@ -32,6 +32,7 @@ GRADES = ["High School"]
 CHOSEN_EVENT = 40000
 RANGE_LO = "2026-01-01T00:00:00+00:00"
 RANGE_HI = "2026-03-31T23:59:59.999999+00:00"
+MATCH_MINUTES = 4
 SNAPSHOT_AT = "2026-05-01T00:00:00+00:00"
 
 MATCH_COLS = schemas.columns(schemas.STORED_MATCHES)
@@ -397,6 +398,17 @@ def rating_stability(spark, root):
     return season.rating_stability(solve_ratings(m), solve_ratings(m.where(F.col("day") < F.col("last_day"))))
 
 
+def schedule_conflicts(spark, root):
+    """Matches that need the same team or field at overlapping times."""
+    return season.schedule_conflicts(_stored(spark, root, "matches"), MATCH_MINUTES)
+
+
+def alliance_selection(spark, root):
+    """Expected elimination alliances: teams pick partners in order of rank by highest qualification OPR."""
+    qualification = _stored(spark, root, "matches").where("round = 2 and scored")
+    return season.alliance_selection(solve_ratings(qualification), _stored(spark, root, "rankings"))
+
+
 def schedule_strength(spark, root):
     """Mean OPR of each team's partners and opponents in qualification."""
     return season.schedule_strength(_stored(spark, root, "matches"), _ratings(spark, root))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,3 +123,62 @@ def team_rating_trend(ratings: DataFrame, events: DataFrame) -> DataFrame:
     return points.groupBy("team_id").agg(
         F.count("day").alias("events"),
         F.when(F.min("day") < F.max("day"), F.regr_slope("opr", "day")).alias("opr_per_day"))
+
+
+def schedule_conflicts(matches: DataFrame, minutes: int) -> DataFrame:
+    """Pairs of matches that need the same team, or the same field of an event, at overlapping times.
+
+    A match takes `minutes` from its scheduled time.  Matches meet only within time slots of that length,
+    and a pair is reported in the slot in which the later one starts, so exactly once.
+    """
+    length = minutes * 60 * 1_000_000
+    slots = F.array_compact(F.array_distinct(F.array("red_0_id", "red_1_id", "blue_0_id", "blue_1_id")))
+    needs = F.concat(F.transform(slots, lambda t: F.struct(F.lit("team").alias("kind"), t.alias("owner"), F.lit("").alias("place"))),
+                     F.array(F.struct(F.lit("field").alias("kind"), F.col("event_id").alias("owner"), F.col("field").alias("place"))))
+    start = F.unix_micros("scheduled")
+    booked = (matches.select("id", start.alias("start"), F.inline(needs)).where("start is not null")
+              .withColumn("slot", F.explode(F.sequence(F.floor(F.col("start") / length), F.floor((F.col("start") + length - 1) / length)))))
+    same = ["kind", "owner", "place", "slot"]
+    pairs = (booked.withColumnsRenamed({"id": "first_match", "start": "a"})
+             .join(booked.withColumnsRenamed({"id": "second_match", "start": "b"}), same)
+             .where(F.col("first_match") < F.col("second_match"))
+             .withColumn("overlap", length - F.abs(F.col("a") - F.col("b")))
+             .where((F.col("overlap") > 0) & (F.col("slot") == F.floor(F.greatest("a", "b") / length))))
+    is_team = F.col("kind") == "team"
+    return pairs.select("kind", F.when(is_team, F.col("owner")).alias("team_id"), F.when(~is_team, F.col("owner")).alias("event_id"),
+                        F.when(~is_team, F.col("place")).alias("field"), "first_match", "second_match",
+                        (F.col("overlap") / 1_000_000).alias("overlap_seconds")).distinct()
+
+
+def alliance_selection(ratings: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Expected alliances of each division: in order of official rank, teams pick the free team with the highest OPR.
+
+    A division's ranked and rated teams fit one task; picks follow from each other, so one task makes them all.
+    """
+    rated = ratings.where("team_id is not null and event_id is not null").select("event_id", "team_id", "opr")
+    teams = (rankings.where("team_id is not null and rank is not null").groupBy("event_id", "division_id", "team_id")
+             .agg(F.min("rank").alias("rank")).join(rated, ["event_id", "team_id"])
+             .select("event_id", F.col("division_id").isNull().alias("none"), F.coalesce("division_id", F.lit(0)).alias("division"),
+                     "team_id", "rank", "opr"))
+
+    def pick(division: pd.DataFrame) -> pd.DataFrame:
+        by_rank = division.sort_values(["rank", "team_id"])["team_id"].tolist()
+        rounded = division.assign(value=-division["opr"].round(6))
+        by_rating = iter(rounded.sort_values(["value", "team_id"])["team_id"].tolist())
+        opr = dict(zip(division["team_id"], division["opr"]))
+        taken, alliances = set(), []
+        for captain in by_rank:
+            if captain in taken:
+                continue
+            taken.add(captain)
+            partner = next((t for t in by_rating if t not in taken), None)
+            if partner is None:
+                break
+            taken.add(partner)
+            alliances.append((len(alliances) + 1, captain, partner, opr[captain] + opr[partner]))
+        found = pd.DataFrame(alliances, columns=["seed", "captain_id", "partner_id", "alliance_opr"])
+        return found.assign(**{c: division[c].iloc[0] for c in ("event_id", "none", "division")})
+
+    return teams.groupBy("event_id", "none", "division").applyInPandas(
+        pick, "event_id long, none boolean, division long, seed long, captain_id long, partner_id long, alliance_opr double").select(
+        "event_id", F.when(~F.col("none"), F.col("division")).alias("division_id"), "seed", "captain_id", "partner_id", "alliance_opr")

@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 
 from scoutbook import jobs, schemas
+from scoutbook.operators.ratings import solve_ratings
+from scoutbook.operators.season import schedule_conflicts
 from scoutbook.sources import tables
 from tests.builders import UTC, match_row, matches_df
 from tests.compare import data_dir
@@ -174,3 +176,41 @@ def test_event_summary_refresh(spark):
     assert len(got) and not got.duplicated(["event_id", "team_id", "ranking_id"]).any()
     for g in got.itertuples():
         assert same(g.opr, now[g.event_id, g.team_id]) and same(g.previous_opr, before.get((g.event_id, g.team_id)))
+
+
+def test_alliance_selection_equals_plain_picking(spark):
+    root = data_dir("odd")
+    matches = tables.read_table(spark, root, "stored_matches").where("round = 2 and scored")
+    opr = {(r["event_id"], r["team_id"]): r["opr"] for r in solve_ratings(matches).collect()}
+    free = {}
+    for r in tables.read_table(spark, root, "stored_rankings").collect():
+        key = (r["event_id"], r["team_id"])
+        if None not in key and r["rank"] is not None and key in opr:
+            group = free.setdefault((r["event_id"], r["division_id"]), {})
+            group[r["team_id"]] = min(r["rank"], group.get(r["team_id"], r["rank"]))
+    want = {}
+    for (event, division), ranks in free.items():
+        seed = 0
+        while len(ranks) > 1:
+            captain = min(ranks, key=lambda t: (ranks[t], t))
+            del ranks[captain]
+            partner = min(ranks, key=lambda t: (-round(opr[event, t], 6), t))
+            del ranks[partner]
+            seed += 1
+            want[event, division, seed] = (captain, partner, opr[event, captain] + opr[event, partner])
+    got = {(r["event_id"], r["division_id"], r["seed"]): (r["captain_id"], r["partner_id"], r["alliance_opr"])
+           for r in jobs.alliance_selection(spark, root).collect()}
+    assert got.keys() == want.keys() and len(want) > 50
+    for key, (captain, partner, total) in want.items():
+        assert got[key][:2] == (captain, partner) and abs(got[key][2] - total) < 1e-6
+
+
+def test_schedule_conflicts_are_reported_once(spark):
+    """Made-up bookings: team 1 twice within a match's length, a shared field, and a match that starts as another ends."""
+    def at(minute, second=0):
+        return dt.datetime(2026, 4, 2, 9, minute, second)
+    rows = [match_row(1, [1, 1], [2, 3], 0, 0, scheduled=at(0), field="A"), match_row(2, [4, 1], [5, 6], 0, 0, event=2, scheduled=at(3, 30), field="A"),
+            match_row(3, [7, 8], [9, None], 0, 0, scheduled=at(4), field="A"), match_row(4, [10, 11], [12, None], 0, 0, scheduled=at(5), field="A"),
+            match_row(5, [1, 2], [3, 4], 0, 0, field="A")]
+    got = {tuple(r) for r in schedule_conflicts(matches_df(spark, rows), 4).collect()}
+    assert got == {("team", 1, None, None, 1, 2, 30.0), ("field", None, 1, "A", 3, 4, 180.0)}
