@@ -5,9 +5,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scoutbook.functions.columns import team_label
 from scoutbook.operators.alliances import alliance_incidence, participants, played, team_match_history
+from scoutbook.operators.ratings import solve_by_group
 
 DAY_MICROS = 86_400_000_000
 
@@ -161,24 +163,28 @@ def alliance_selection(ratings: DataFrame, rankings: DataFrame) -> DataFrame:
              .select("event_id", F.col("division_id").isNull().alias("none"), F.coalesce("division_id", F.lit(0)).alias("division"),
                      "team_id", "rank", "opr"))
 
-    def pick(division: pd.DataFrame) -> pd.DataFrame:
-        by_rank = division.sort_values(["rank", "team_id"])["team_id"].tolist()
-        rounded = division.assign(value=-division["opr"].round(6))
-        by_rating = iter(rounded.sort_values(["value", "team_id"])["team_id"].tolist())
-        opr = dict(zip(division["team_id"], division["opr"]))
-        taken, alliances = set(), []
-        for captain in by_rank:
-            if captain in taken:
-                continue
-            taken.add(captain)
-            partner = next((t for t in by_rating if t not in taken), None)
-            if partner is None:
-                break
-            taken.add(partner)
-            alliances.append((len(alliances) + 1, captain, partner, opr[captain] + opr[partner]))
-        found = pd.DataFrame(alliances, columns=["seed", "captain_id", "partner_id", "alliance_opr"])
-        return found.assign(**{c: division[c].iloc[0] for c in ("event_id", "none", "division")})
-
-    return teams.groupBy("event_id", "none", "division").applyInPandas(
-        pick, "event_id long, none boolean, division long, seed long, captain_id long, partner_id long, alliance_opr double").select(
+    keys = ["event_id", "none", "division"]
+
+    def pick(divisions: pd.DataFrame) -> pd.DataFrame:
+        alliances = []
+        for key, division in divisions.groupby(keys, sort=False):
+            opr = dict(zip(division["team_id"].tolist(), division["opr"].tolist()))
+            by_rank = [team for _, team in sorted(zip(division["rank"].tolist(), opr))]
+            by_rating = iter(sorted(opr, key=lambda team: (-round(opr[team], 6), team)))
+            taken, seed = set(), 0
+            for captain in by_rank:
+                if captain in taken:
+                    continue
+                taken.add(captain)
+                partner = next((team for team in by_rating if team not in taken), None)
+                if partner is None:
+                    break
+                taken.add(partner)
+                seed += 1
+                alliances.append((*key, seed, captain, partner, opr[captain] + opr[partner]))
+        return pd.DataFrame(alliances, columns=schema.names)
+
+    schema = T.StructType([*(teams.schema[k] for k in keys), *(T.StructField(c, T.LongType()) for c in ("seed", "captain_id", "partner_id")),
+                           T.StructField("alliance_opr", T.DoubleType())])
+    return solve_by_group(teams, keys, pick, schema).select(
         "event_id", F.when(~F.col("none"), F.col("division")).alias("division_id"), "seed", "captain_id", "partner_id", "alliance_opr")
