@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scoutbook import schemas
 from scoutbook.functions.columns import event_label
-from scoutbook.operators import alliances, analysis, flatten, quality, reports, season, timeline, uncertainty, versions
+from scoutbook.operators import alliances, analysis, flatten, quality, reports, season, strengths, timeline, uncertainty, versions
 from scoutbook.operators.ratings import solve_ratings
 from scoutbook.plans import checked_load, selection, sync
 from scoutbook.sources import tables
@@ -398,6 +398,22 @@ def rating_stability(spark, root):
     return season.rating_stability(solve_ratings(m), solve_ratings(m.where(F.col("day") < F.col("last_day"))))
 
 
+def win_ratings(spark, root):
+    """Every team's strength by whom it beat and lost to over the whole season."""
+    season_long = _stored(spark, root, "matches").withColumn("season", F.lit(0))
+    return strengths.win_strengths(season_long, "season").select("team_id", "matches", "strength")
+
+
+def standings_forecast(spark, root):
+    """Expected final wins, place and chance to finish first in every division still in play."""
+    return strengths.standings_forecast(_stored(spark, root, "matches"), win_ratings(spark, root))
+
+
+def forecast_backtest(spark, root):
+    """Month by month, how well strengths learned from earlier matches predict the winners."""
+    return strengths.forecast_backtest(_stored(spark, root, "matches"))
+
+
 def schedule_conflicts(spark, root):
     """Matches that need the same team or field at overlapping times."""
     return season.schedule_conflicts(_stored(spark, root, "matches"), MATCH_MINUTES)
