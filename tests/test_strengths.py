@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoutbook import jobs
+from scoutbook.operators import strengths
 from scoutbook.operators.strengths import standings_forecast, win_strengths
 from scoutbook.sources import tables
 from tests.builders import UTC, match_row, matches_df
@@ -68,10 +69,10 @@ def test_fits_spread_over_tasks_give_the_same_strengths(spark):
             match_row(4, [5], [], 8, 1), match_row(5, [1, 6], [6, 2], 2, 7), match_row(6, [1, 2], [3, 4], None, 3)]
     df = matches_df(spark, rows).withColumn("fit", F.explode(F.array(F.lit(1), F.lit(2)))).where("fit = 1 or id < 4")
 
-    def strengths(**limit):
+    def fitted(**limit):
         return {(r.fit, r.team_id): (r.matches, r.strength) for r in win_strengths(df, "fit", **limit).collect()}
 
-    one, spread = strengths(), strengths(task_limit=0)
+    one, spread = fitted(), fitted(task_limit=0)
     assert one.keys() == spread.keys() and len(one) == 10
     for key, (count, strength) in one.items():
         assert spread[key][0] == count and spread[key][1] == pytest.approx(strength, abs=1e-5)
@@ -101,7 +102,9 @@ def test_backtest(spark, season):
         assert got[month].accuracy == pytest.approx(np.mean(right))
 
 
-def test_standings_forecast_against_every_outcome(spark):
+@pytest.mark.parametrize("weighed", [12, 0], ids=["exact", "drawn"])
+def test_standings_forecast_against_every_outcome(spark, monkeypatch, weighed):
+    monkeypatch.setattr(strengths, "ALL_OUTCOMES", weighed)
     rows = [match_row(1, [1, 2], [3, 4], 9, 3), match_row(2, [1, 3], [2, 4], 5, 5),
             match_row(3, [1, 4], [2, 3], None, None, scored=False), match_row(4, [5], [1, 2], 0, 0, scored=None),
             match_row(5, [3, 3], [4], None, None, scored=False),
@@ -130,10 +133,11 @@ def test_standings_forecast_against_every_outcome(spark):
             expected[t] += chance * x
             first[t] += chance * (above == 0) / level
             place[t] += chance * (above + (level + 1) / 2)
+    error = 0.02 if weighed == 0 else 1e-9
     for t in sure:
         r = got[1, t]
         assert r.wins == sure[t] and r.expected_wins == pytest.approx(expected[t])
-        assert r.first_chance == pytest.approx(first[t], abs=0.02) and r.mean_place == pytest.approx(place[t], abs=0.1)
+        assert r.first_chance == pytest.approx(first[t], abs=error) and r.mean_place == pytest.approx(place[t], abs=5 * error)
 
 
 def test_standings_forecast_of_a_season(spark, season):
