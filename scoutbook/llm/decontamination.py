@@ -13,12 +13,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutbook.llm.tables import filter_words, materialise
 from scoutbook.llm.word_hashes import PUNCTUATION, hash_words, mix, text_slices
 
+#: Typographic quotes, dashes, wide spaces and other characters beyond ASCII that are no part of a word.
+OTHER_SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 MASKS = ("1111101", "1011000111")
 #: Words of a passage that are compared, and how many of them may differ.
 WINDOW, CHANGED = 13, 2
@@ -53,6 +56,12 @@ def benchmark_seeds(items: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     return items.select("item", "words").where("size(words) > 0").mapInArrow(seeds, "seed long, item long, item_at long")
 
 
+def spaced_words(text: Column) -> Column:
+    """Text with blanks for signs beyond ASCII and around each character of scripts that put no spaces between words."""
+    parted = F.regexp_replace(F.regexp_replace(text, OTHER_SIGNS, " "), UNSPACED, " $0 ")
+    return F.when(F.octet_length(text) > F.char_length(text), parted).otherwise(text)
+
+
 def split_words(table: DataFrame, key: str) -> DataFrame:
     """Rows (item, key, words): word hashes of each text, numbered by item."""
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +73,7 @@ def split_words(table: DataFrame, key: str) -> DataFrame:
                     [batch.column(0).slice(i, j - i), pa.ListArray.from_arrays(pa.array(ends), pa.array(found.view(np.int64)))],
                     names=["key", "words"])
 
-    return (table.select(F.col(key).cast("long"), "text").mapInArrow(words, "key long, words array<long>")
+    return (table.select(F.col(key).cast("long"), spaced_words(F.col("text"))).mapInArrow(words, "key long, words array<long>")
             .withColumn("item", F.monotonically_increasing_id()))
 
 
@@ -72,9 +81,10 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows (doc_id, item_id, first_word, n_words, n_equal): benchmark passages found in documents.
 
     documents: doc_id, text; benchmark: item_id, text; other columns are ignored.  Words are runs of
-    letters and digits, with A-Z as a-z.  A document overlaps an item when 13 words in a row are
-    equal but for at most two; a shorter item must occur whole.  The row tells the longest
-    such stretch of the document.  Texts that are null or without words overlap nothing.
+    letters and digits, with A-Z as a-z; in scripts without spaces each character is one.  A document
+    overlaps an item when 13 words in a row are equal but for at most two; a shorter item must occur
+    whole.  The row tells the longest such stretch of the document.  Texts that are null or without
+    words overlap nothing.
     """
     items = materialise(split_words(benchmark, "item_id"), "benchmark-words")
     lengths = [r[0] for r in items.where(f"size(words) between 1 and {WINDOW - 1}").select(F.size("words")).distinct().collect()]
@@ -119,7 +129,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
                     [("doc_id", pa.int64()), ("start", pa.int64()), ("words", lists), ("seeds", lists), ("places", lists)]))
 
-    found = materialise(documents.select("doc_id", "text").mapInArrow(
+    found = materialise(documents.select("doc_id", spaced_words(F.col("text")).alias("text")).mapInArrow(
         regions, "doc_id long, start long, words array<long>, seeds array<long>, places array<long>")
         .withColumn("region", F.monotonically_increasing_id()), "benchmark-regions")
     hits = found.select("region", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))

@@ -228,6 +228,18 @@ def test_benchmark_passages_with_changed_words(spark, documents, texts):
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_beyond_ascii(spark):
+    # Made-up sentences; the documents hold them with typographic signs, or inside longer text without spaces.
+    items = [(1, "she said 'wait' - the café isn't open before nine, so we walked on"), (2, "青い箱の中に小さな鍵が三つ入っていた"),
+             (3, "пять зелёных лодок")]
+    docs = [(1, "Then she said “wait”—the café isn’t open before nine,\u00a0so we walked on…"), (2, "昨日、青い箱の中に小さな鍵が三つ入っていたと聞いた。"),
+            (3, "«пять зелёных лодок»"), (4, "昨日、赤い箱を見た。"), (5, "café")]
+    got = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"),
+                                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 2), (3, 3)}
+    assert all(r.n_words == r.n_equal for r in got)
+
+
 def test_personal_data_strict_and_added(spark, empty):
     # Made-up addresses and numbers.
     text = ("é mail jo.do@example.com from 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111 or +1 (202) 555-0143. "
