@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scoutbook import schemas
 from scoutbook.functions.columns import event_label
-from scoutbook.operators import alliances, analysis, flatten, quality, reports, season, strengths, timeline, uncertainty, versions
+from scoutbook.operators import alliances, analysis, flatten, quality, reports, robust, season, strengths, timeline, uncertainty, versions
 from scoutbook.operators.ratings import solve_ratings
 from scoutbook.plans import checked_load, selection, sync
 from scoutbook.sources import tables
@@ -381,6 +381,11 @@ def rating_uncertainty(spark, root):
     return uncertainty.rating_uncertainty(_stored(spark, root, "matches"))
 
 
+def robust_ratings(spark, root):
+    """OPR of every team at every event beside one that disqualified or freak scores hardly move."""
+    return robust.robust_ratings(_stored(spark, root, "matches"))
+
+
 def suspect_scores(spark, root):
     """Every alliance's score against what its event's other results predict, to find wrong or spoilt scores."""
     return uncertainty.suspect_scores(_stored(spark, root, "matches"))
