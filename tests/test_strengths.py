@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -78,6 +79,22 @@ def test_fits_spread_over_tasks_give_the_same_strengths(spark):
         assert spread[key][0] == count and spread[key][1] == pytest.approx(strength, abs=1e-5)
 
 
+def test_a_step_across_tasks_is_one_job(spark):
+    # A made-up season of 40 teams and 200 matches.
+    draw = random.Random(3)
+    rows = [match_row(k, teams[:2], teams[2:], draw.randint(0, 9), draw.randint(0, 9))
+            for k in range(200) for teams in [draw.sample(range(40), 4)]]
+    df = matches_df(spark, rows).withColumn("fit", F.lit(0)).checkpoint()
+    one = {r.team_id: r.strength for r in win_strengths(df, "fit").collect()}
+    context = spark.sparkContext
+    context.setJobGroup("across", "strengths across tasks")
+    spread = {r.team_id: r.strength for r in win_strengths(df, "fit", task_limit=0).collect()}
+    jobs_run = len(context.statusTracker().getJobIdsForGroup("across"))
+    context.setJobGroup("after", "other tests")
+    assert spread == pytest.approx(one, abs=1e-5)
+    assert jobs_run < 120
+
+
 def test_no_matches(spark):
     none = matches_df(spark, [match_row(1, [1], [2], None, None, scored=False)]).withColumn("fit", F.lit(0))
     assert win_strengths(none, "fit").count() == 0
