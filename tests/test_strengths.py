@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scoutbook import jobs
 from scoutbook.operators import strengths
-from scoutbook.operators.strengths import standings_forecast, win_strengths
+from scoutbook.operators.strengths import standings_forecast, strengths_before, win_strengths
 from scoutbook.sources import tables
 from tests.builders import UTC, match_row, matches_df
 from tests.compare import data_dir
@@ -95,6 +95,27 @@ def test_a_step_across_tasks_is_one_job(spark):
     assert jobs_run < 120
 
 
+def test_strengths_before_moments_are_the_same_across_tasks(spark):
+    # A made-up season of 12 teams and 60 matches on 6 days.
+    draw = random.Random(5)
+    rows = [match_row(k, teams[:2], teams[2:], draw.randint(0, 9), draw.randint(0, 9))
+            for k in range(60) for teams in [draw.sample(range(12), 4)]]
+    df = matches_df(spark, rows).withColumn("day", (F.col("id") % 6).cast("int")).checkpoint()
+
+    def found(**limit):
+        return {(r.day, r.team_id): r.strength for r in strengths_before(df, "day", [1, 4, 9], **limit).collect() if r.strength}
+
+    one = found()
+    spark.sparkContext.setJobGroup("moments", "strengths before moments")
+    spread = found(task_limit=0)
+    status = spark.sparkContext.statusTracker()
+    stages = [len(status.getJobInfo(j).stageIds) for j in status.getJobIdsForGroup("moments")]
+    spark.sparkContext.setJobGroup("after", "other tests")
+    assert len(one) > 30 and spread == pytest.approx(one, abs=1e-4)
+    # The Spark driver's memory grows with the steps that a job's plan goes back.
+    assert max(stages) <= 10
+
+
 def test_no_matches(spark):
     none = matches_df(spark, [match_row(1, [1], [2], None, None, scored=False)]).withColumn("fit", F.lit(0))
     assert win_strengths(none, "fit").count() == 0
