@@ -103,6 +103,14 @@ def test_split_and_distributed_paths_agree(spark):
     assert np.allclose(j.opr, j.opr_f, atol=1e-6) and np.allclose(j.ccwm, j.ccwm_f, atol=1e-6)
 
 
+def test_groups_across_tasks_get_the_shortest_solution(spark):
+    # Made-up matches: teams 1 and 2 only play together, 5 to 8 only across two sides, and one slot is empty.
+    rows = [match_row(1, [1, 2], [5, 6], 30, 70), match_row(2, [5, 8], [7, 6], 40, 60), match_row(3, [5, 6], [1, 2], 35, 20),
+            match_row(4, [10, 11], [11, 12], 9, 4), match_row(5, [10, 12], [10, None], 3, 8), match_row(6, [11, 12], [12, 10], 7, 2)]
+    df = matches_df(spark, rows)
+    check_against(solve_ratings(df, task_limit=0).toPandas(), brute_force(df.toPandas()))
+
+
 def test_pooled_equals_per_event_on_one_event(spark):
     rows = [match_row(m, *HAND[m]) for m in (1, 2, 3)]
     df = matches_df(spark, rows)
