@@ -122,6 +122,17 @@ def test_given_matches_equal_dense_solutions(spark, folder):
           plain_suspects([r for r in rows if r["event_id"] in small]))
 
 
+def test_large_parts_are_inverted_in_place():
+    rng = np.random.default_rng(8)
+    members = np.zeros((4000, 1100))
+    for row in members:
+        row[rng.choice(1100, 2, False)] = 1
+    matrix = members.T @ members + np.eye(1100)
+    want = np.linalg.inv(matrix)
+    got = uncertainty.inverted(matrix)
+    assert got is matrix and np.allclose(got, want, rtol=1e-9, atol=1e-12)
+
+
 def test_empty_matches(spark):
     none = spark.createDataFrame([], schemas.STORED_MATCHES)
     assert uncertainty.rating_uncertainty(none).collect() == uncertainty.suspect_scores(none).collect() == []
