@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from scoutbook import jobs
-from scoutbook.operators.ratings import solve_ratings
+from scoutbook.operators.ratings import normal_terms, rated_alliances, solve_ratings
 from scoutbook.sources import tables
 from tests.builders import match_row, matches_df
 from tests.compare import data_dir
@@ -178,3 +178,11 @@ def test_team_ids_beyond_double_precision_stay_exact(spark):
     got = {r.team_id: r.opr for r in solve_ratings(matches_df(spark, rows)).collect()}
     assert set(got) == {big + 1, big + 2, big + 3, big + 4}
     assert np.allclose([got[big + t] for t in (1, 2, 3, 4)], [10, 20, 30, 40])
+
+
+def test_alliances_are_summed_only_where_their_pair_is_gathered(spark, capsys):
+    # Sums formed while matches are read would fill memory with nearly one entry for each alliance.
+    df = matches_df(spark, [match_row(1, [1, 2], [3, 4], 10, 20)])
+    normal_terms(rated_alliances(df, ["event_id"]), ["event_id"]).explain()
+    gathering, reading = capsys.readouterr().out.split("Exchange", 1)
+    assert "HashAggregate" in gathering and "HashAggregate" not in reading and "Exchange" not in reading
