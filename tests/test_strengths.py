@@ -189,3 +189,16 @@ def test_standings_forecast_of_a_season(spark, season):
     for _, division in got.groupby(["event_id", "division_id"], dropna=False):
         n = len(division)
         assert division.first_chance.sum() == pytest.approx(1) and division.mean_place.sum() == pytest.approx(n * (n + 1) / 2)
+
+
+def test_a_long_division_is_copied_to_few_tasks_and_drawn_piece_by_piece(monkeypatch):
+    match = np.repeat(np.arange(200), 4)
+    team, side = np.tile(np.arange(40), 20), np.tile([1, 1, -1, -1], 200)
+    args = match, np.ones(800, bool), team, side, np.full(800, 0.5), 1, 500
+    whole = strengths._draw_places(*args)
+    monkeypatch.setattr(strengths, "TOTALS_AT_ONCE", 40 * 60)
+    pieces = strengths._draw_places(*args)
+    for rows in (whole, pieces):
+        assert sum(r["first_chance"] for r in rows) == pytest.approx(1)
+        assert sum(r["mean_place"] for r in rows) == pytest.approx(40 * 41 / 2)
+    assert max(abs(a["mean_place"] - b["mean_place"]) for a, b in zip(whole, pieces)) < 4
