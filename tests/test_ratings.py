@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from scoutbook import jobs
+from scoutbook.operators import ratings
 from scoutbook.operators.ratings import normal_terms, rated_alliances, solve_ratings
 from scoutbook.sources import tables
 from tests.builders import match_row, matches_df
@@ -186,3 +187,11 @@ def test_alliances_are_summed_only_where_their_pair_is_gathered(spark, capsys):
     normal_terms(rated_alliances(df, ["event_id"]), ["event_id"]).explain()
     gathering, reading = capsys.readouterr().out.split("Exchange", 1)
     assert "HashAggregate" in gathering and "HashAggregate" not in reading and "Exchange" not in reading
+
+
+def test_tasks_grow_in_number_and_not_in_rows(spark, monkeypatch):
+    df = matches_df(spark, [match_row(k, [4 * k + 1, 4 * k + 2], [4 * k + 3, 4 * k + 4], 10, 20, event=k) for k in range(60)])
+    monkeypatch.setattr(ratings, "TASK_ROWS", 4)
+    got = solve_ratings(df)
+    assert got.rdd.getNumPartitions() == 30
+    check_against(got.toPandas(), brute_force(df.toPandas()))
