@@ -3,6 +3,7 @@
 import collections
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from scoutbook import jobs, schemas
@@ -136,3 +137,21 @@ def test_large_parts_are_inverted_in_place():
 def test_empty_matches(spark):
     none = spark.createDataFrame([], schemas.STORED_MATCHES)
     assert uncertainty.rating_uncertainty(none).collect() == uncertainty.suspect_scores(none).collect() == []
+
+
+def test_many_events_are_solved_together():
+    # Made-up alliances of two events, with a lone team and an empty slot.
+    terms = pd.DataFrame({"event": [1, 1, 1, 2, 2, 2], "r0": [1, 1, 2, 1, 2, 3], "ok0": True, "r1": [2, 3, 3, 2, 0, 0],
+                          "ok1": [True, True, True, True, False, False], "has_ph": [False, False, False, False, False, True],
+                          "n": 1.0, "score": [30.0, 40.0, 50.0, 7.0, 5.0, 9.0], "squares": [900.0, 1600.0, 2500.0, 49.0, 25.0, 81.0]})
+    fits = uncertainty.event_fits(uncertainty.part_sums(terms, ["event"]), ["event"])
+    teams = fits[fits["is_team"] & fits["ok0"]]
+    got = dict(zip(zip(teams["event"], teams["r0"]), teams["fit"]))
+    assert got == pytest.approx({(1, 1): 10, (1, 2): 20, (1, 3): 30, (2, 1): 2, (2, 2): 5, (2, 3): 4.5})
+
+
+def test_parts_of_the_longest_events_are_found_across_tasks(spark, odd_matches, monkeypatch):
+    monkeypatch.setattr(uncertainty, "TASK_TERM_LIMIT", 0)
+    errors, suspects = both(matches_df(spark, odd_matches), task_limit=3)
+    check(errors, plain_errors(odd_matches))
+    check(suspects, plain_suspects(odd_matches))
